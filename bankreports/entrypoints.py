@@ -11,9 +11,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bankreports.operators import versions as V
 from bankreports.plans import analytics as A
+from bankreports.plans import history as H
+from bankreports.plans import quality as Qc
+from bankreports.plans import reconcile as Rc
 from bankreports.plans import reports as R
-from bankreports.sources import read_source
+from bankreports.sources import read_source, read_sources
+from bankreports.sources import tables as T
 
 
 def _src(spark: SparkSession, location: str, *names: str) -> list[DataFrame]:
@@ -153,3 +158,81 @@ def overdue_branch_audits(spark: SparkSession, location: str) -> DataFrame:
 def branches_without_activity(spark: SparkSession, location: str) -> DataFrame:
     return A.branches_without_activity(*_src(spark, location, "bank_branch", "bank_account", "bank_txn"))
 
+
+
+# --- data quality -----------------------------------------------------------
+
+
+def check_not_null(spark: SparkSession, location: str) -> DataFrame:
+    sources = read_sources(spark, location, ("bank_customer", "bank_branch", "bank_txn", "branch_ops"))
+    return Qc.check_not_null(sources)
+
+
+def check_primary_key(spark: SparkSession, location: str) -> DataFrame:
+    return Qc.check_primary_key(*_src(spark, location, "branch_ops"))
+
+
+def check_lengths(spark: SparkSession, location: str) -> DataFrame:
+    return Qc.check_lengths(*_src(spark, location, "branch_ops"))
+
+
+def source_profile(spark: SparkSession, location: str) -> DataFrame:
+    return Qc.source_profile(read_sources(spark, location))
+
+
+def duplicate_transaction_report(spark: SparkSession, location: str) -> DataFrame:
+    return Qc.duplicate_transaction_report(*_src(spark, location, "bank_txn"))
+
+
+def quarantine_bad_transactions(spark: SparkSession, location: str) -> DataFrame:
+    """Write the clean and quarantine tables of one run; return the quarantine as written."""
+    txn, account = _src(spark, location, "bank_txn", "bank_account")
+    out = T.run_folder(spark, "quarantine_bad_transactions")
+    clean, bad = Qc.split_quarantine(txn, account)
+    T.write_table(clean, f"{out}/clean_transactions")
+    T.write_table(bad, f"{out}/quarantined_transactions")
+    return spark.read.parquet(f"{out}/quarantined_transactions")
+
+
+def source_validation(spark: SparkSession, location: str) -> DataFrame:
+    """Write this run's violation summary; return it as written."""
+    out = T.run_folder(spark, "source_validation")
+    T.write_table(Qc.source_validation(read_sources(spark, location)).coalesce(1), f"{out}/violations")
+    return spark.read.parquet(f"{out}/violations")
+
+
+# --- versions, history and reconciliation -----------------------------------
+
+
+def branch_ops_merge(spark: SparkSession, location: str) -> DataFrame:
+    return V.merge_change_feed(*_src(spark, location, "branch_ops", "branch_ops_feed"))
+
+
+def branch_ops_history(spark: SparkSession, location: str) -> DataFrame:
+    """Write the validity intervals as a history table; return it as written."""
+    out = T.run_folder(spark, "branch_ops_history")
+    T.write_table(V.validity_intervals(*_src(spark, location, "branch_ops_feed")), f"{out}/branch_ops_history")
+    return spark.read.parquet(f"{out}/branch_ops_history")
+
+
+def txn_branch_status_asof(spark: SparkSession, location: str) -> DataFrame:
+    return H.txn_branch_status_asof(*_src(spark, location, "bank_txn", "bank_account", "branch_ops_feed"))
+
+
+def diff_tables(spark: SparkSession, location: str) -> DataFrame:
+    ops, feed = _src(spark, location, "branch_ops", "branch_ops_feed")
+    return V.multiset_diff(ops, V.merge_change_feed(ops, feed))
+
+
+def summary_backward_compat_check(spark: SparkSession, location: str) -> DataFrame:
+    return Rc.backward_compat_diff(_enriched(spark, location), branch_summary(spark, location))
+
+
+def reconcile_branch_summary(spark: SparkSession, location: str) -> DataFrame:
+    txn, account, branch = _src(spark, location, "bank_txn", "bank_account", "bank_branch")
+    return Rc.reconcile_branch_summary(txn, account, branch, R.branch_summary(txn, account, branch))
+
+
+def reconcile_aml_extract(spark: SparkSession, location: str) -> DataFrame:
+    customer, account, txn = _src(spark, location, "bank_customer", "bank_account", "bank_txn")
+    return Rc.reconcile_aml_extract(txn, account, customer, R.aml_customer_transactions(customer, account, txn))
