@@ -10,7 +10,7 @@ r AS (
       CASE WHEN t.amount IS NULL THEN 'missing_amount' END,
       CASE WHEN t.amount < 0 THEN 'negative_amount' END,
       CASE WHEN t.transaction_date IS NULL THEN 'missing_date' END
-    ], x -> x IS NOT NULL) AS reasons
+    ], lambda x: x IS NOT NULL) AS reasons
   FROM bank_txn t LEFT JOIN known k ON t.account_id = k.account_id
 )
 SELECT * FROM r WHERE len(reasons) > 0
