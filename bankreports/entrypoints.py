@@ -17,6 +17,7 @@ from bankreports.plans import history as H
 from bankreports.plans import quality as Qc
 from bankreports.plans import reconcile as Rc
 from bankreports.plans import reports as R
+from bankreports.plans import sketches as S
 from bankreports.sources import read_source, read_sources
 from bankreports.sources import tables as T
 
@@ -236,3 +237,22 @@ def reconcile_branch_summary(spark: SparkSession, location: str) -> DataFrame:
 def reconcile_aml_extract(spark: SparkSession, location: str) -> DataFrame:
     customer, account, txn = _src(spark, location, "bank_customer", "bank_account", "bank_txn")
     return Rc.reconcile_aml_extract(txn, account, customer, R.aml_customer_transactions(customer, account, txn))
+
+
+# --- approximate monitoring -------------------------------------------------
+
+
+def approx_distinct_customers_per_branch(spark: SparkSession, location: str) -> DataFrame:
+    return S.approx_distinct_customers_per_branch(*_src(spark, location, "bank_txn", "bank_account"))
+
+
+def approx_amount_quantiles(spark: SparkSession, location: str) -> DataFrame:
+    return S.approx_amount_quantiles(*_src(spark, location, "bank_txn", "bank_account"))
+
+
+def heavy_hitter_accounts(spark: SparkSession, location: str) -> DataFrame:
+    return S.heavy_hitter_accounts(*_src(spark, location, "bank_txn"))
+
+
+def approx_daily_active_accounts(spark: SparkSession, location: str) -> DataFrame:
+    return S.approx_daily_active_accounts(*_src(spark, location, "bank_txn"))
