@@ -10,16 +10,20 @@ they read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bankreports.operators import versions as V
 from bankreports.plans import analytics as A
 from bankreports.plans import history as H
+from bankreports.plans import jobs as J
 from bankreports.plans import quality as Qc
 from bankreports.plans import reconcile as Rc
 from bankreports.plans import reports as R
 from bankreports.plans import sketches as S
 from bankreports.sources import read_source, read_sources
+from bankreports.sources import snapshots as Sn
 from bankreports.sources import tables as T
+from bankreports.sources.jdbc import read_partitioned
 
 
 def _src(spark: SparkSession, location: str, *names: str) -> list[DataFrame]:
@@ -256,3 +260,40 @@ def heavy_hitter_accounts(spark: SparkSession, location: str) -> DataFrame:
 
 def approx_daily_active_accounts(spark: SparkSession, location: str) -> DataFrame:
     return S.approx_daily_active_accounts(*_src(spark, location, "bank_txn"))
+
+
+# --- jobs, publishing and snapshots -----------------------------------------
+
+
+def regulatory_job_v1(spark: SparkSession, location: str) -> DataFrame:
+    """Run the first-version job into a fresh publishing root; describe what it published."""
+    root = T.run_folder(spark, "regulatory_job_v1")
+    return J.regulatory_job_v1(spark, read_sources(spark, location, J.V1_SOURCES), root)
+
+
+def regulatory_job_v2(spark: SparkSession, location: str) -> DataFrame:
+    """Run the second-version job into a fresh publishing root; describe what it published."""
+    root = T.run_folder(spark, "regulatory_job_v2")
+    return J.regulatory_job_v2(spark, read_sources(spark, location, J.V2_SOURCES), root)
+
+
+def branch_summary_publish(spark: SparkSession, location: str) -> DataFrame:
+    """Reload the published summary table in its declared types; return it as read back."""
+    path = f"{T.run_folder(spark, 'branch_summary_publish')}/BRANCH_SUMMARY_REPORT"
+    return J.publish_summary_table(spark, _enriched(spark, location), path)
+
+
+def source_snapshot_landing(spark: SparkSession, location: str, run_id: str | None = None) -> DataFrame:
+    """Land the five sources as this run's snapshot; describe the snapshot."""
+    root = T.run_folder(spark, "source_snapshot_landing")
+    run_id = run_id or "run"
+    snap = Sn.land_snapshot(spark, lambda n: read_source(spark, location, n), root, run_id)
+    return Sn.snapshot_stats(snap)
+
+
+def source_partitioned_scan(spark: SparkSession, location: str, num_partitions: int | None = None) -> DataFrame:
+    """Read the transactions in id ranges between the id's smallest and largest value."""
+    txn = read_source(spark, location, "bank_txn")
+    lo, hi = txn.agg(F.min("transaction_id"), F.max("transaction_id")).first()
+    n = num_partitions or spark.sparkContext.defaultParallelism
+    return read_partitioned(txn, "transaction_id", lo or 0, (hi or 0) + 1, n)

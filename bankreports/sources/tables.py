@@ -71,7 +71,7 @@ def table_exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def _same_schema(a: T.StructType, b: T.StructType) -> bool:
+def same_schema(a: T.StructType, b: T.StructType) -> bool:
     def shape(s: T.StructType) -> list[tuple[str, str]]:
         return [(f.name.lower(), f.dataType.simpleString()) for f in s.fields]
 
@@ -88,7 +88,7 @@ def guarded_overwrite(spark: SparkSession, df: DataFrame, path: str, compression
     """
     if table_exists(spark, path):
         current = spark.read.parquet(path).schema
-        if not _same_schema(current, df.schema):
+        if not same_schema(current, df.schema):
             raise SchemaMismatch(
                 f"{path}: new rows {df.schema.simpleString()} do not match {current.simpleString()}"
             )
