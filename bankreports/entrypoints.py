@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from bankreports.operators import versions as V
 from bankreports.plans import analytics as A
 from bankreports.plans import history as H
+from bankreports.plans import incremental as In
 from bankreports.plans import jobs as J
 from bankreports.plans import quality as Qc
 from bankreports.plans import reconcile as Rc
@@ -297,3 +298,48 @@ def source_partitioned_scan(spark: SparkSession, location: str, num_partitions:
     lo, hi = txn.agg(F.min("transaction_id"), F.max("transaction_id")).first()
     n = num_partitions or spark.sparkContext.defaultParallelism
     return read_partitioned(txn, "transaction_id", lo or 0, (hi or 0) + 1, n)
+
+
+# --- incremental loads --------------------------------------------------------
+
+# Arrival days per batch and batches before the simulated stop, for the entry
+# runs below: a stopped first run followed by a resumed one.
+DAYS_PER_BATCH = 120
+STOP_AFTER_BATCHES = 4
+
+
+def _stopped_then_resumed(load) -> DataFrame:
+    try:
+        load(STOP_AFTER_BATCHES)
+    except In.BatchStopped:
+        pass
+    return load(None)
+
+
+def txn_current_upsert(spark: SparkSession, location: str) -> DataFrame:
+    """Merge every delivered row into a fresh current table; return it as written."""
+    path = f"{T.run_folder(spark, 'txn_current_upsert')}/current"
+    T.write_table(In.merge_current(None, read_source(spark, location, "bank_txn")), path)
+    return spark.read.parquet(path)
+
+
+def txn_incremental_load(spark: SparkSession, location: str) -> DataFrame:
+    root = T.run_folder(spark, "txn_incremental_load")
+    txn = read_source(spark, location, "bank_txn")
+    return _stopped_then_resumed(lambda stop: In.load_current_transactions(spark, txn, root, DAYS_PER_BATCH, stop))
+
+
+def branch_summary_incremental(spark: SparkSession, location: str) -> DataFrame:
+    root = T.run_folder(spark, "branch_summary_incremental")
+    txn, account, branch, ops = _src(spark, location, "bank_txn", "bank_account", "bank_branch", "branch_ops")
+    return _stopped_then_resumed(
+        lambda stop: In.load_branch_summary(spark, txn, account, branch, ops, root, DAYS_PER_BATCH, stop)
+    )
+
+
+def aml_extract_incremental(spark: SparkSession, location: str) -> DataFrame:
+    root = T.run_folder(spark, "aml_extract_incremental")
+    customer, account, txn = _src(spark, location, "bank_customer", "bank_account", "bank_txn")
+    return _stopped_then_resumed(
+        lambda stop: In.load_aml_extract(spark, customer, account, txn, root, DAYS_PER_BATCH, stop)
+    )
