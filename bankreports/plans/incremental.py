@@ -70,16 +70,27 @@ def merge_current(current: DataFrame | None, delivered: DataFrame) -> DataFrame:
 
 
 def land_arrivals(spark: SparkSession, txn: DataFrame, root: str) -> DataFrame:
-    """Delivered rows partitioned by arrival day under ``root/arrivals`` (landed once)."""
+    """Delivered rows partitioned by arrival day under ``root/arrivals`` (landed once).
+
+    The list of arrival days is written beside them (``_arrival_days``, one
+    row per day) so that finding the pending batches reads that small table,
+    not every day folder. The two are complete once ``_arrivals_complete``
+    exists; a landing stopped before that is redone in full.
+    """
     path = f"{root}/arrivals"
     if not Tb.table_exists(spark, f"{root}/_arrivals_complete"):
-        txn.withColumn("arrival_day", F.to_date("loaded_at")).write.mode("overwrite").partitionBy(
-            "arrival_day"
-        ).parquet(path)
+        landed = txn.withColumn("arrival_day", F.to_date("loaded_at"))
+        landed.write.mode("overwrite").partitionBy("arrival_day").parquet(path)
+        days = landed.select("arrival_day").distinct().coalesce(1)
+        Tb.write_table(days, f"{root}/_arrival_days")
         Tb.write_table(spark.createDataFrame([(dt.datetime.now(),)], "landed_at timestamp_ntz"), f"{root}/_arrivals_complete")
     return spark.read.parquet(path)
 
 
+def arrival_days(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.parquet(f"{root}/_arrival_days")
+
+
 def last_done(spark: SparkSession, root: str) -> dt.date | None:
     """The last arrival day of the newest completed batch, or None."""
     path = f"{root}/_done"
@@ -93,13 +104,13 @@ def mark_done(spark: SparkSession, root: str, day: dt.date) -> None:
     Tb.write_table(row, f"{root}/_done", "append")
 
 
-def pending_batches(arrivals: DataFrame, after: dt.date | None, days_per_batch: int) -> Iterator[list[dt.date]]:
+def pending_batches(days: DataFrame, after: dt.date | None, days_per_batch: int) -> Iterator[list[dt.date]]:
     """Arrival days after ``after``, oldest first, in groups of ``days_per_batch``.
 
     The day list (one value per calendar day) is the only thing read back to
-    the driver; partition discovery already holds it.
+    the driver.
     """
-    days = arrivals.select("arrival_day").where(F.col("arrival_day").isNotNull()).distinct()
+    days = days.where(F.col("arrival_day").isNotNull())
     if after is not None:
         days = days.where(F.col("arrival_day") > F.lit(after))
     ordered = [r[0] for r in days.orderBy("arrival_day").collect()]
@@ -114,7 +125,7 @@ def _batch(arrivals: DataFrame, days: list[dt.date]) -> DataFrame:
 def _run_batches(spark, txn, root, days_per_batch, stop_after_batches, write_batch) -> None:
     arrivals = land_arrivals(spark, txn, root)
     done = 0
-    for days in pending_batches(arrivals, last_done(spark, root), days_per_batch):
+    for days in pending_batches(arrival_days(spark, root), last_done(spark, root), days_per_batch):
         write_batch(_batch(arrivals, days), days[-1], last_done(spark, root))
         mark_done(spark, root, days[-1])
         done += 1
