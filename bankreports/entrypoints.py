@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from bankreports.operators import versions as V
 from bankreports.plans import analytics as A
+from bankreports.plans import entities as Ent
 from bankreports.plans import history as H
 from bankreports.plans import incremental as In
 from bankreports.plans import jobs as J
@@ -343,3 +344,14 @@ def aml_extract_incremental(spark: SparkSession, location: str) -> DataFrame:
     return _stopped_then_resumed(
         lambda stop: In.load_aml_extract(spark, customer, account, txn, root, DAYS_PER_BATCH, stop)
     )
+
+
+# --- customer clusters and entities -----------------------------------------
+
+
+def shared_contact_clusters(spark: SparkSession, location: str) -> DataFrame:
+    return Ent.shared_contact_clusters(spark, read_source(spark, location, "bank_customer"))
+
+
+def customer_entity_resolution(spark: SparkSession, location: str) -> DataFrame:
+    return Ent.customer_entity_resolution(spark, read_source(spark, location, "bank_customer"))
