@@ -355,3 +355,7 @@ def shared_contact_clusters(spark: SparkSession, location: str) -> DataFrame:
 
 def customer_entity_resolution(spark: SparkSession, location: str) -> DataFrame:
     return Ent.customer_entity_resolution(spark, read_source(spark, location, "bank_customer"))
+
+
+def review_sample_per_branch(spark: SparkSession, location: str) -> DataFrame:
+    return A.review_sample_per_branch(*_src(spark, location, "bank_txn", "bank_account"))

@@ -626,3 +626,36 @@ def branches_without_activity(branch: DataFrame, account: DataFrame, txn: DataFr
 MATCH_TYPE = T.StructType(
     [T.StructField("id", T.LongType()), T.StructField("amt", T.DecimalType(15, 2))]
 )
+
+
+# --------------------------------------------------------------------------
+# Review sampling
+# --------------------------------------------------------------------------
+
+# Default number of transactions drawn per branch for manual review.
+REVIEW_SAMPLE_SIZE = 50
+
+
+def review_sample_per_branch(txn: DataFrame, account: DataFrame, k: int = REVIEW_SAMPLE_SIZE, seed: int = 0) -> DataFrame:
+    """A reproducible uniform sample of min(k, n) current transactions per branch.
+
+    Each eligible transaction gets the key ``xxhash64("<seed>:<transaction_id>")``;
+    the sample of a branch is its k smallest keys (ties by id), which is a
+    uniformly drawn k-subset for a well-mixed hash and depends only on the
+    ids and the seed, never on row order or partitioning. Spark plans the
+    per-branch ``row_number() <= k`` with a partial window-group limit before
+    the shuffle, so a hot branch ships at most k rows per task.
+    """
+    owner = (
+        account.where(F.col("account_id").isNotNull() & F.col("branch_id").isNotNull())
+        .groupBy("account_id")
+        .agg(F.min("branch_id").alias("branch_id"))
+    )
+    eligible = current_versions(txn).join(owner, "account_id")
+    key = F.xxhash64(F.concat_ws(":", F.lit(str(seed)), F.col("transaction_id").cast("string")))
+    w = Window.partitionBy("branch_id").orderBy(key, F.col("transaction_id"))
+    return (
+        eligible.withColumn("rk", F.row_number().over(w))
+        .where(F.col("rk") <= k)
+        .select("transaction_id", "branch_id", "account_id", "amount", "transaction_date")
+    )
