@@ -21,6 +21,7 @@ from bankreports.plans import jobs as J
 from bankreports.plans import quality as Qc
 from bankreports.plans import reconcile as Rc
 from bankreports.plans import reports as R
+from bankreports.plans import risk as Rk
 from bankreports.plans import sketches as S
 from bankreports.sources import read_source, read_sources
 from bankreports.sources import snapshots as Sn
@@ -359,3 +360,14 @@ def customer_entity_resolution(spark: SparkSession, location: str) -> DataFrame:
 
 def review_sample_per_branch(spark: SparkSession, location: str) -> DataFrame:
     return A.review_sample_per_branch(*_src(spark, location, "bank_txn", "bank_account"))
+
+
+# --- risk-based monitoring ----------------------------------------------------
+
+
+def customer_behaviour_segments(spark: SparkSession, location: str) -> DataFrame:
+    return Rk.customer_behaviour_segments(*_src(spark, location, "bank_customer", "bank_account", "bank_txn"))
+
+
+def txn_anomaly_scores(spark: SparkSession, location: str) -> DataFrame:
+    return Rk.txn_anomaly_scores(*_src(spark, location, "bank_txn", "bank_account"))
