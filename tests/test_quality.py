@@ -17,6 +17,9 @@ PLANS = {
     ),
     "check_primary_key": lambda s: Qc.check_primary_key(s["branch_ops"]),
     "check_lengths": lambda s: Qc.check_lengths(s["branch_ops"]),
+    "source_profile": lambda s: Qc.source_profile(
+        {k: s[k] for k in ("bank_customer", "bank_account", "bank_txn", "bank_branch", "branch_ops")}
+    ),
     "duplicate_transaction_report": lambda s: Qc.duplicate_transaction_report(s["bank_txn"]),
     "quarantine_bad_transactions": lambda s: Qc.split_quarantine(s["bank_txn"], s["bank_account"])[1],
     "source_validation": lambda s: Qc.source_validation(
