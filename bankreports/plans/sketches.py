@@ -84,22 +84,17 @@ def heavy_hitter_accounts(txn: DataFrame, share: float = HEAVY_HITTER_SHARE) ->
     """Accounts holding at least ``share`` of all transaction rows with an account.
 
     Counts per account are exact: the group-by is combined map-side, so its
-    shuffle carries one row per account and task whatever the skew, and the
-    total N is the sum of those counts (one extra row joined to every
-    account).
+    shuffle carries one row per account and task whatever the skew. The total
+    N is a scalar subquery (a global count, partial per task), evaluated once
+    and inlined into the filter as a constant, so no join is needed.
     """
-    per_account = (
-        txn.where(F.col("account_id").isNotNull()).groupBy("account_id").agg(F.count(F.lit(1)).alias("n"))
-    )
-    total = per_account.agg(F.sum("n").alias("total"))
-    return (
-        per_account.crossJoin(F.broadcast(total))
-        .where(F.col("n") >= F.lit(share) * F.col("total"))
-        .select(
-            "account_id",
-            F.col("n").cast("double").alias("est_rows"),
-            (F.col("n") / F.col("total")).alias("est_share"),
-        )
+    rows = txn.where(F.col("account_id").isNotNull())
+    per_account = rows.groupBy("account_id").agg(F.count(F.lit(1)).alias("n"))
+    total = rows.agg(F.count(F.lit(1))).scalar()
+    return per_account.where(F.col("n") >= F.lit(share) * total).select(
+        "account_id",
+        F.col("n").cast("double").alias("est_rows"),
+        (F.col("n") / total).alias("est_share"),
     )
 
 
