@@ -369,5 +369,9 @@ def customer_behaviour_segments(spark: SparkSession, location: str) -> DataFrame
     return Rk.customer_behaviour_segments(*_src(spark, location, "bank_customer", "bank_account", "bank_txn"))
 
 
+def customer_segment_drift(spark: SparkSession, location: str) -> DataFrame:
+    return Rk.customer_segment_drift(*_src(spark, location, "bank_customer", "bank_account", "bank_txn"))
+
+
 def txn_anomaly_scores(spark: SparkSession, location: str) -> DataFrame:
     return Rk.txn_anomaly_scores(*_src(spark, location, "bank_txn", "bank_account"))
