@@ -30,12 +30,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from bankreports.contracts import BRANCH_OPS_FEED, MONEY_TOTAL, TRANSACTION
+from bankreports.contracts import BRANCH_OPS_FEED, MONEY_SUM, MONEY_TOTAL, TRANSACTION
 from bankreports.functions import norm_type
 from bankreports.operators import versions as V
 from bankreports.plans import analytics as A
 from bankreports.plans import incremental as In
 from bankreports.plans import quality as Qc
+from bankreports.plans import reports as R
 from bankreports.sources import tables as T
 
 # Cash reporting threshold of the large-transaction alerts.
@@ -323,6 +324,48 @@ def late_rows(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{root}/late").select(*TRANSACTION.columns)
 
 
+# --------------------------------------------------------------------------
+# Branch summary maintained from the stream
+# --------------------------------------------------------------------------
+
+BRANCH_TOTALS = "branch_totals"
+
+
+def start_branch_summary(
+    txn_stream: DataFrame, account: DataFrame, branch: DataFrame, root: str, checkpoint: str
+) -> StreamingQuery:
+    """Keep the first-version branch totals current, adding each batch's per-branch delta.
+
+    A batch is summed per account first (map-side, so a hot account is one
+    row per task), attributed to its account rows' branches and summed per
+    branch exactly as the batch report does; that delta is added to the
+    newest committed totals. The state is branch-sized whatever the volume of
+    transactions, and the sums are exact decimals, so the final table does
+    not depend on how the rows were split into batches.
+    """
+
+    def update(spark: SparkSession, batch: DataFrame, prev: Mapping[str, DataFrame] | None) -> dict[str, DataFrame]:
+        delta = R.branch_summary(batch.select(*TRANSACTION.columns), account, branch)
+        if prev:
+            delta = (
+                prev[BRANCH_TOTALS]
+                .unionByName(delta)
+                .groupBy("BRANCH_ID", "BRANCH_NAME")
+                .agg(
+                    F.sum("TOTAL_TRANSACTIONS").alias("TOTAL_TRANSACTIONS"),
+                    F.sum("TOTAL_AMOUNT").cast(MONEY_SUM).alias("TOTAL_AMOUNT"),
+                )
+            )
+        return {BRANCH_TOTALS: delta}
+
+    return _start(txn_stream, checkpoint, _versioned(root, update))
+
+
+def streamed_branch_summary(spark: SparkSession, root: str, details: DataFrame, how: str = "left") -> DataFrame:
+    """The second-version summary: the streamed totals with active-branch details added."""
+    return R.enrich_with_details(read_state(spark, root, BRANCH_TOTALS), details, how)
+
+
 # --------------------------------------------------------------------------
 # Branch details change feed
 # --------------------------------------------------------------------------
