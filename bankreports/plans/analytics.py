@@ -123,29 +123,30 @@ def rapid_in_out(txn: DataFrame, days: int = 2, ratio_tenths: int = 9) -> DataFr
         & (F.col("amount") > 0)
     )
     typ = norm_type("transaction_type")
-    wd = cur.where(typ == "WITHDRAWAL").select(
-        "account_id",
-        F.col("transaction_date").alias("day"),
-        (F.col("amount") * 10).alias("key"),
-        F.lit(0).alias("kind"),
-        F.struct(F.col("transaction_id").alias("id"), F.col("amount").alias("amt")).alias("w"),
-        F.lit(None).cast("bigint").alias("deposit_id"),
-        F.lit(None).cast("int").alias("offset"),
-    )
-    dep = cur.where(typ == "DEPOSIT")
-    probes = dep.select(
-        "account_id",
+    is_dep = typ == "DEPOSIT"
+    # One pass over the current versions: a withdrawal stays one row (offset
+    # NULL), a deposit becomes one probe per candidate day.
+    offsets = F.when(is_dep, F.sequence(F.lit(0), F.lit(days))).otherwise(F.array(F.lit(None).cast("int")))
+    rows = cur.where(is_dep | (typ == "WITHDRAWAL")).select(
         "transaction_id",
+        "account_id",
         "transaction_date",
         "amount",
-        F.explode(F.sequence(F.lit(0), F.lit(days))).alias("offset"),
-    ).select(
+        is_dep.alias("is_dep"),
+        F.explode(offsets).alias("offset"),
+    )
+    dep_row = F.col("is_dep")
+    both = rows.select(
         "account_id",
-        F.date_add("transaction_date", F.col("offset")).alias("day"),
-        (F.col("amount") * ratio_tenths).alias("key"),
-        F.lit(1).alias("kind"),
-        F.lit(None).cast("struct<id:bigint,amt:decimal(15,2)>").alias("w"),
-        F.col("transaction_id").alias("deposit_id"),
+        F.when(dep_row, F.date_add("transaction_date", F.col("offset")))
+        .otherwise(F.col("transaction_date"))
+        .alias("day"),
+        F.when(dep_row, F.col("amount") * ratio_tenths).otherwise(F.col("amount") * 10).alias("key"),
+        F.when(dep_row, F.lit(1)).otherwise(F.lit(0)).alias("kind"),
+        F.when(~dep_row, F.struct(F.col("transaction_id").alias("id"), F.col("amount").alias("amt"))).alias("w"),
+        F.when(dep_row, F.col("transaction_id")).alias("deposit_id"),
+        F.when(dep_row, F.col("transaction_date")).alias("deposit_date"),
+        F.when(dep_row, F.col("amount")).alias("deposit_amount"),
         "offset",
     )
     # Withdrawals sort before probes at an equal key, so ">=" includes equality.
@@ -155,20 +156,24 @@ def rapid_in_out(txn: DataFrame, days: int = 2, ratio_tenths: int = 9) -> DataFr
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     matched = (
-        wd.unionByName(probes)
-        .select("kind", "day", "deposit_id", "offset", F.min("w").over(w).alias("best"))
+        both.select(
+            "kind",
+            "account_id",
+            "day",
+            "deposit_id",
+            "deposit_date",
+            "deposit_amount",
+            "offset",
+            F.min("w").over(w).alias("best"),
+        )
         .where((F.col("kind") == 1) & F.col("best").isNotNull())
     )
-    first = matched.groupBy("deposit_id").agg(
+    # A deposit's own date and amount ride along in its probes, so the
+    # matches need no join back to the deposits.
+    first = matched.groupBy("deposit_id", "account_id", "deposit_date", "deposit_amount").agg(
         F.min(F.struct("offset", F.col("best.id").alias("id"), F.col("best.amt").alias("amt"), "day")).alias("m")
     )
-    deposits = dep.select(
-        "account_id",
-        F.col("transaction_id").alias("deposit_id"),
-        F.col("transaction_date").alias("deposit_date"),
-        F.col("amount").alias("deposit_amount"),
-    )
-    return deposits.join(first, "deposit_id", "inner").select(
+    return first.select(
         "account_id",
         "deposit_id",
         "deposit_date",
