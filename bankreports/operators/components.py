@@ -14,24 +14,23 @@ rounds of Kiveris et al., "Connected Components in MapReduce and Beyond"
   that node's neighbourhood;
 * small-star links a node and its smaller neighbours to the smallest of them.
 
-Each round is a group-by (partial aggregation) and one join. The edge set of
-every round is written to a folder under the shared root and read back, which
-cuts the lineage so that a lost executor only recomputes one round. Rounds
-stop when the edges form stars around their component's smallest node.
+Edges are kept as ``(u, v)`` with ``u > v``. What each half round looks up (the
+smallest neighbour of the nodes whose edges move) is written and read back, as
+are the edges. Both sides of every join then come straight from a scan, so
+Spark can split a node with very many edges over tasks, and a lost executor
+only recomputes one round. Rounds stop when every node hangs on a root.
 """
 
 from __future__ import annotations
 
 import uuid
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bankreports.sources import tables as T
 
-# Upper bound on contraction rounds; the algorithm needs O(log^2 n).
-MAX_ROUNDS = 64
-
 
 def key_edges(holdings: DataFrame, node: str, key: str) -> DataFrame:
     """Edges ``(u, v)`` linking each holder of a key to the key's smallest holder.
@@ -50,59 +49,53 @@ def key_edges(holdings: DataFrame, node: str, key: str) -> DataFrame:
     )
 
 
-def _both_ways(edges: DataFrame) -> DataFrame:
-    return edges.select("u", "v").unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-
+def _large_star(spark: SparkSession, edges: DataFrame, path: str) -> DataFrame:
+    # A node without a smaller neighbour is its neighbourhood's smallest: its edges stay.
+    smallest = edges.groupBy("u").agg(F.min("v").alias("m"))
+    T.write_table(smallest, path)
+    smallest = spark.read.parquet(path).withColumnRenamed("u", "v")
+    return edges.join(smallest, "v", "left").select("u", F.coalesce("m", "v").alias("v")).distinct()
 
-def _large_star(edges: DataFrame) -> DataFrame:
-    sym = _both_ways(edges)
-    low = sym.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
-    return (
-        sym.where(F.col("v") > F.col("u"))
-        .join(low, "u")
-        .select(F.col("v").alias("u"), F.col("m").alias("v"))
-        .distinct()
-    )
 
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    sym = _both_ways(edges)
-    smaller = sym.where(F.col("v") < F.col("u"))
-    low = smaller.groupBy("u").agg(F.min("v").alias("m"))
-    linked = smaller.join(low, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
-    own = low.select("u", F.col("m").alias("v"))
-    return linked.unionByName(own).where(F.col("u") != F.col("v")).distinct()
+def _small_star(spark: SparkSession, edges: DataFrame, path: str) -> DataFrame:
+    # Only nodes with several smaller neighbours move edges.
+    smallest = edges.groupBy("u").agg(F.min("v").alias("m"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    T.write_table(smallest, path)
+    joined = edges.join(spark.read.parquet(path), "u", "left")
+    hung = F.when(F.col("m").isNotNull() & (F.col("v") != F.col("m")), F.col("v")).otherwise(F.col("u"))
+    return joined.select(hung.alias("u"), F.coalesce("m", "v").alias("v")).distinct()
 
 
 def _is_star_forest(edges: DataFrame) -> bool:
-    """True when every edge joins a node to a root that has no smaller neighbour, once per node."""
-    oriented = edges.select(F.greatest("u", "v").alias("hi"), F.least("u", "v").alias("lo")).distinct()
-    stats = oriented.agg(F.count(F.lit(1)).alias("n"), F.countDistinct("hi").alias("n_hi")).first()
-    if stats["n"] != stats["n_hi"]:
-        return False
-    roots_with_parent = oriented.select(F.col("lo").alias("hi")).distinct().join(oriented.select("hi"), "hi")
-    return roots_with_parent.limit(1).count() == 0
+    """True when every node hangs on one node, which itself hangs on none."""
+    ends = edges.select(F.explode(F.array(F.struct("u", F.lit(1).alias("up")), F.struct(F.col("v").alias("u"), F.lit(0).alias("up")))))
+    roles = ends.groupBy("col.u").agg(F.sum("col.up").alias("parents"), F.min("col.up").alias("least"))
+    return roles.where("parents > 1 OR (parents = 1 AND least = 0)").isEmpty()
 
 
 def connected_components(spark: SparkSession, edges: DataFrame, nodes: DataFrame | None = None) -> DataFrame:
     """``(node, component)`` for every node of ``edges`` (and of ``nodes``, as singletons).
 
-    ``component`` is the smallest node id of the node's component.
+    ``component`` is the smallest node id of the node's component. Edges with a
+    NULL end link nothing.
     """
-    work = f"{T.shared_root(spark)}/bankreports/components/{uuid.uuid4().hex}"
-    current = edges.select("u", "v").where(F.col("u") != F.col("v"))
-    for i in range(MAX_ROUNDS):
-        current = _small_star(_large_star(current))
-        path = f"{work}/round={i:03d}"
-        T.write_table(current, path)
-        current = spark.read.parquet(path)
+    work = T.run_folder(spark, "components", uuid.uuid4().hex)
+
+    def written(df: DataFrame, name: str) -> DataFrame:
+        T.write_table(df, f"{work}/{name}")
+        return spark.read.parquet(f"{work}/{name}")
+
+    current = written(
+        edges.where(F.col("u") != F.col("v")).select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct(),
+        "edges",
+    )
+    for i in count():
         if _is_star_forest(current):
             break
-    else:
-        raise RuntimeError(f"components did not converge in {MAX_ROUNDS} rounds")
-    oriented = current.select(F.greatest("u", "v").alias("node"), F.least("u", "v").alias("component"))
-    roots = oriented.select(F.col("component").alias("node"), "component").distinct()
-    labelled = oriented.unionByName(roots).distinct()
+        large = written(_large_star(spark, current, f"{work}/round={i}/low"), f"round={i}/large")
+        current = written(_small_star(spark, large, f"{work}/round={i}/lower"), f"round={i}/edges")
+    roots = current.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
+    labelled = current.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(roots)
     if nodes is not None:
         lone = nodes.select("node").distinct().join(labelled, "node", "left_anti")
         labelled = labelled.unionByName(lone.select("node", F.col("node").alias("component")))
