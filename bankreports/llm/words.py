@@ -135,6 +135,16 @@ def words(block: Block, rule: WordRule) -> Words:
     return Words(start, end, mix(code + length.astype(np.uint64)), np.searchsorted(start, offsets))
 
 
+def affixes(block: Block, w: Words, rule: WordRule, length: int, from_end: bool = False) -> np.ndarray:
+    """Fingerprint of each word's first (or last) ``length`` bytes; of the whole word if it is shorter."""
+    code = np.full(len(w.start), 2 * length + from_end, np.uint64)
+    for i in range(length):
+        at = w.end - 1 - i if from_end else w.start + i
+        within = (at >= w.start) & (at < w.end)
+        code[within] += _BYTE_CODES[rule.folded[block.data[at[within]]]] * _powers_to(length)[i]
+    return mix(code, 3)
+
+
 def runs(code: np.ndarray, n: int) -> np.ndarray:
     """Fingerprint of each run of ``n`` consecutive words; entry i starts at word i and ignores text borders."""
     if len(code) < n:
