@@ -199,6 +199,14 @@ def contamination(
     return judged.select(F.col("id").alias("doc_id"), "n_words", "n_hit", "item_ids", F.expr("n_hit > 0 AND 20 * n_hit >= n_words").alias("contaminated"))
 
 
+def without_contaminated(spark: SparkSession, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The rows of ``docs``, with all their columns, that are not contaminated by ``benchmark``."""
+    key = F.struct("doc_id", F.xxhash64("text").alias("hash"))
+    judged = contamination(spark, docs.select(key.alias("doc_id"), "text"), benchmark)
+    dropped = judged.where("contaminated").select(F.xxhash64("doc_id").alias("dropped")).distinct()
+    return docs.join(dropped, F.xxhash64(key) == F.col("dropped"), "left_anti")
+
+
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Contamination of every document of a corpus folder by its benchmark; the items as a count and a digest."""
     docs, benchmark = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "benchmark"))

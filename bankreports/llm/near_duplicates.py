@@ -30,7 +30,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bankreports.llm import membership
@@ -219,29 +219,20 @@ def _in_cells(rows: DataFrame, blocks: str, key: str) -> DataFrame:
     return rows.drop("other", blocks).repartition(*cell).sortWithinPartitions(*cell)
 
 
-def near_duplicates(
-    spark: SparkSession, docs: DataFrame, percent: int = 85, n: int = 5, id_column: str = "doc_id", text_column: str = "text"
-) -> DataFrame:
-    """Group documents whose sets of ``n``-word shingles have a Jaccard similarity of ``percent`` hundredths.
+def _own_id(id_column: str, text_column: str) -> Column:
+    """The row's id, or one made from its text."""
+    made = F.xxhash64(text_column).bitwiseAND(F.lit(NO_ID - 1)).bitwiseOR(F.lit(NO_ID))
+    return F.coalesce(F.col(id_column).cast("long"), made)
 
-    Returns a row for each row of ``docs``: ``id``, ``n_shingles``, and
-    ``component_id``, the smallest id that links reach, itself included.
 
-    Words are runs without blanks, A-Z taken as a-z. A text with fewer words is
-    one shingle. Null, empty and blank texts have no shingles and link to nothing.
-    Rows with the same id are one document, which links to what any of them does.
-    A row without an id has a null id; its group's smallest id is null if no
-    member has one. Other columns are not read.
-    """
+def _grouped(spark: SparkSession, rows: DataFrame, percent: int, n: int) -> DataFrame:
+    """``id``, ``n_shingles`` and ``component`` (the group's smallest id) of each row of ``rows`` (``id`` and ``text``)."""
     work = run_folder(spark, "near_duplicates", uuid.uuid4().hex)
 
     def written(df: DataFrame, name: str) -> DataFrame:
         write_table(df, f"{work}/{name}")
         return spark.read.parquet(f"{work}/{name}")
 
-    text = F.col(text_column)
-    own_id = F.coalesce(F.col(id_column).cast("long"), F.xxhash64(text).bitwiseAND(F.lit(NO_ID - 1)).bitwiseOR(F.lit(NO_ID)))
-    rows = docs.select(own_id.alias("id"), text.alias("text"))
     prints = written(
         rows.mapInArrow(_fingerprints(n, COORDINATES), "id long, n_shingles long, set_key binary, signature binary"), "fingerprints"
     )
@@ -273,13 +264,42 @@ def near_duplicates(
 
     labels = written(sets.select("set_key", "id").join(linked, "id", "left").select("set_key", F.coalesce("component", "id").alias("component")), "labels")
     grouped = prints.join(labels, "set_key", "left").withColumn("component", F.coalesce("component", "id"))
-    return grouped.select(
+    return grouped.select("id", "n_shingles", "component")
+
+
+def near_duplicates(
+    spark: SparkSession, docs: DataFrame, percent: int = 85, n: int = 5, id_column: str = "doc_id", text_column: str = "text"
+) -> DataFrame:
+    """Group documents whose sets of ``n``-word shingles have a Jaccard similarity of ``percent`` hundredths.
+
+    Returns a row for each row of ``docs``: ``id``, ``n_shingles``, and
+    ``component_id``, the smallest id that links reach, itself included.
+
+    Words are runs without blanks, A-Z taken as a-z. A text with fewer words is
+    one shingle. Null, empty and blank texts have no shingles and link to nothing.
+    Rows with the same id are one document, which links to what any of them does.
+    A row without an id has a null id; its group's smallest id is null if no
+    member has one. Other columns are not read.
+    """
+    rows = docs.select(_own_id(id_column, text_column).alias("id"), F.col(text_column).alias("text"))
+    return _grouped(spark, rows, percent, n).select(
         F.when(F.col("id") < NO_ID, F.col("id")).alias("id"),
         "n_shingles",
         F.when(F.col("component") < NO_ID, F.col("component")).alias("component_id"),
     )
 
 
+def without_near_duplicates(spark: SparkSession, docs: DataFrame, percent: int = 85, n: int = 5) -> DataFrame:
+    """One row of ``docs`` for each group, with all its columns: that of the smallest ``doc_id``.
+
+    Groups are those of :func:`near_duplicates`. Of several rows with the same id, one stays.
+    """
+    rows = docs.select(_own_id("doc_id", "text").alias("id"), "text")
+    kept = _grouped(spark, rows, percent, n).where("id = component").select("id").distinct()
+    whole = docs.select(_own_id("doc_id", "text").alias("id"), F.struct(*(docs[c] for c in docs.columns)).alias("row"))
+    return whole.join(kept, "id", "left_semi").dropDuplicates(["id"]).select("row.*")
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate group of every document of a corpus folder; ``kept`` marks one of each group."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")

@@ -202,6 +202,42 @@ def _judge(formats: Callable[[], Formats]) -> Callable[[Iterable[pa.RecordBatch]
     return run
 
 
+def _redact(formats: Callable[[], Formats], mark: str) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def clean(text: str | None) -> str | None:
+        if not text:
+            return text
+        spans, _ = pattern_spans(text)
+        free = [m.span() for m in CANDIDATE.finditer(text) if not any(a < m.end() and m.start() < b for a, b, _ in spans) and formats().is_secret(m[0])]
+        out, at = [], 0
+        for a, b in sorted([(a, b) for a, b, _ in spans] + free):
+            if b > at:
+                out += [text[at:a], mark] if a >= at else []
+                at = b
+        return "".join([*out, text[at:]])
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = batch.schema.get_field_index("text")
+            yield batch.set_column(at, "text", pa.array(map(clean, batch["text"].to_pylist()), batch["text"].type))
+
+    return run
+
+
+def _scanned(spark: SparkSession, rows: DataFrame, id_type: str) -> DataFrame:
+    pairs, places = "array<struct<kind: string, value: string>>", "array<struct<start: long, end: long, value: string>>"
+    path = run_folder(spark, "secrets", uuid.uuid4().hex)
+    write_table(rows.mapInArrow(_scan, f"id {id_type}, base {SPAN_TYPE}, credentials {pairs}, candidates {places}"), path)
+    return spark.read.parquet(path)
+
+
+def without_secrets(spark: SparkSession, docs: DataFrame, mark: str = "[secret]") -> DataFrame:
+    """``docs`` (``doc_id``, ``text`` and any other columns) with every secret in the texts replaced by ``mark``."""
+    rows = docs.select(F.col("doc_id").alias("id"), "text")
+    found = _scanned(spark, rows, docs.schema["doc_id"].dataType.simpleString())
+    formats = spark.sparkContext.broadcast(_learned(found, rows))  # bounded by the samples
+    return docs.mapInArrow(_redact(lambda: formats.value, mark), docs.schema)
+
+
 def find_secrets(spark: SparkSession, docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Spans of secrets in each text, in code points, the end exclusive.
 
@@ -211,10 +247,7 @@ def find_secrets(spark: SparkSession, docs: DataFrame, id_column: str = "doc_id"
     """
     id_type = docs.schema[id_column].dataType.simpleString()
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    pairs, places = "array<struct<kind: string, value: string>>", "array<struct<start: long, end: long, value: string>>"
-    path = run_folder(spark, "secrets", uuid.uuid4().hex)
-    write_table(rows.mapInArrow(_scan, f"id {id_type}, base {SPAN_TYPE}, credentials {pairs}, candidates {places}"), path)
-    found = spark.read.parquet(path)
+    found = _scanned(spark, rows, id_type)
     formats = spark.sparkContext.broadcast(_learned(found, rows))  # bounded by the samples
     judged = found.select("id", "base", "candidates").mapInArrow(_judge(lambda: formats.value), f"id {id_type}, base {SPAN_TYPE}, spans {SPAN_TYPE}")
     return judged.withColumnRenamed("id", id_column)

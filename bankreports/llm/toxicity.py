@@ -9,7 +9,7 @@ earlier ones can be trusted on new documents.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,6 +28,8 @@ BEGINNINGS = (3, 4, 5, 6)
 FEATURES, LEAST_EXAMPLES = 2000, 4
 FOLDS = 5
 STEPS, RATE, PENALTY = 300, 0.3, 1e-3
+#: Probability above which a document is held to be of a category.
+LIKELY = 0.4
 
 
 def _features(block: W.Block, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -126,46 +128,67 @@ def fit_chain(texts: pa.Array, labels: np.ndarray) -> list[Linear]:
     return chain
 
 
-def _scored(chain: Callable[[], list[Linear]], names: Sequence[str]) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        models = chain()
-        wanted = W.distinct(np.concatenate([m.codes for m in models]))
-        for batch in batches:
-            for block in W.blocks(batch["text"]):
-                row, place = _features(block, wanted) if len(wanted) else (np.zeros(0, np.int64),) * 2
-                found = np.zeros((len(block), 0))
-                for model in models:
-                    found = np.column_stack((found, model.probability(*_places(model.codes, row, wanted[place]), found)))
-                found[np.diff(block.offsets) == 0] = 0
-                rest = batch.slice(block.first_row, len(block))
-                kept = [c for c in batch.schema.names if c != "text"]
-                yield pa.RecordBatch.from_arrays([*(rest[c] for c in kept), *(pa.array(p) for p in found.T)], [*kept, *names])
-
-    return run
+def probabilities(chain: list[Linear], texts: pa.Array) -> np.ndarray:
+    """Probability of each category (columns) for each text. Null and empty texts have 0 for all."""
+    wanted, out = W.distinct(np.concatenate([m.codes for m in chain])), [np.zeros((0, len(chain)))]
+    for block in W.blocks(texts):
+        row, place = _features(block, wanted) if len(wanted) else (np.zeros(0, np.int64),) * 2
+        found = np.zeros((len(block), 0))
+        for model in chain:
+            found = np.column_stack((found, model.probability(*_places(model.codes, row, wanted[place]), found)))
+        found[np.diff(block.offsets) == 0] = 0
+        out.append(found)
+    return np.concatenate(out)
 
 
-def with_toxicity(spark: SparkSession, docs: DataFrame, labels: DataFrame, categories: Sequence[str]) -> DataFrame:
-    """Probability of each category for each row of ``docs`` (``doc_id`` and ``text``).
+def learned_chain(docs: DataFrame, labels: DataFrame, categories: Sequence[str]) -> list[Linear] | None:
+    """The chain fitted on a bounded sample of the labelled documents; None if there are none.
 
     ``labels`` has ``doc_id`` and a column of 0 and 1 for each category, in the order of the
     chain; the last one is what the examples are balanced by. Rows with a null are no examples,
-    and a document labelled twice is two examples. Null and empty texts have probability 0 for
-    everything. Without examples of both kinds, a category's probability says nothing new: it is
-    near 0 or 1 as its examples are, and 0 where there is none.
+    and a document labelled twice is two examples. Without examples of both kinds, a category's
+    probability says nothing new: it is near 0 or 1 as its examples are.
     """
     labels = labels.select("doc_id", *(F.col(c).cast("int") for c in categories)).dropna()
     chosen = [bounded_sample(labels.where(F.col(categories[-1]) == v), most, "doc_id") for v, most in ((1, POSITIVE), (0, NEGATIVE))]
     # At most POSITIVE + NEGATIVE rows of three numbers.
     sample = F.broadcast(chosen[0].unionByName(chosen[1]))
-    examples = docs.select("doc_id", "text").join(sample, "doc_id").limit(POSITIVE + NEGATIVE).orderBy("doc_id").toArrow()
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    rows = docs.select("doc_id", "text")
+    examples = docs.select("doc_id", "text").join(sample, "doc_id").limit(POSITIVE + NEGATIVE).orderBy("doc_id", *categories).toArrow()
     if not examples.num_rows:
+        return None
+    return fit_chain(examples["text"].combine_chunks(), np.column_stack([examples[c].to_numpy() for c in categories]))
+
+
+def with_toxicity(spark: SparkSession, docs: DataFrame, labels: DataFrame, categories: Sequence[str]) -> DataFrame:
+    """Probability of each category for each row of ``docs`` (``doc_id`` and ``text``; other columns are not read).
+
+    See :func:`learned_chain` for ``labels``. Without examples all probabilities are 0.
+    """
+    rows, found = docs.select("doc_id", "text"), learned_chain(docs, labels, categories)
+    if found is None:
         return rows.select("doc_id", *(F.lit(0.0).alias(c) for c in categories))
-    values = np.column_stack([examples[c].to_numpy() for c in categories])
-    chain = spark.sparkContext.broadcast(fit_chain(examples["text"].combine_chunks(), values))
-    kinds = ", ".join(f"{c} double" for c in categories)
-    return rows.mapInArrow(_scored(lambda: chain.value, categories), f"doc_id {id_type}, {kinds}")
+    chain = spark.sparkContext.broadcast(found)  # at most FEATURES weights a category
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], *map(pa.array, probabilities(chain.value, batch["text"]).T)], ["doc_id", *categories])
+
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    return rows.mapInArrow(run, f"doc_id {id_type}, " + ", ".join(f"{c} double" for c in categories))
+
+
+def without_toxic(spark: SparkSession, docs: DataFrame, labels: DataFrame, categories: Sequence[str]) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose last category is not likely. Without examples all stay."""
+    found = learned_chain(docs, labels, categories)
+    if found is None:
+        return docs
+    chain = spark.sparkContext.broadcast(found)
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(probabilities(chain.value, batch["text"])[:, -1] <= LIKELY))
+
+    return docs.mapInArrow(run, docs.schema)
 
 
 def corpus_labels(spark: SparkSession, folder: str) -> DataFrame:
@@ -180,4 +203,4 @@ CATEGORIES = ("low_quality", "toxic")
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each document of a corpus folder is toxic, with the chain's probabilities."""
     scored = with_toxicity(spark, spark.read.parquet(f"{folder}/documents.parquet"), corpus_labels(spark, folder), CATEGORIES)
-    return scored.select("doc_id", (F.col("toxic") > 0.5).alias("toxic"), F.col("toxic").alias("p_toxic"), F.col("low_quality").alias("p_low_quality"))
+    return scored.select("doc_id", (F.col("toxic") > LIKELY).alias("toxic"), F.col("toxic").alias("p_toxic"), F.col("low_quality").alias("p_low_quality"))
