@@ -21,7 +21,7 @@ from bankreports.llm import words as W
 from bankreports.llm.sampling import bounded_sample
 
 #: Labelled documents that the chain is fitted on, at most: with the last category, and without.
-POSITIVE, NEGATIVE = 3000, 6000
+POSITIVE, NEGATIVE = 2000, 4000
 #: Bytes of word beginnings that count as features besides whole words.
 BEGINNINGS = (3, 4, 5, 6)
 #: Features of each model, and examples that must have one.
@@ -80,19 +80,19 @@ def _places(codes: np.ndarray, row: np.ndarray, code: np.ndarray) -> tuple[np.nd
     return row[known], place[known]
 
 
-def fit(row: np.ndarray, code: np.ndarray, dense: np.ndarray, label: np.ndarray) -> Linear:
-    """Keep the features that differ most between the labels (chi-square), then fit by gradient steps."""
-    order = np.argsort(code, kind="stable")
-    start = np.flatnonzero(np.concatenate((np.ones(min(1, len(code)), bool), code[order][1:] != code[order][:-1])))
-    held = np.diff(np.append(start, len(code))).astype(float)
-    positive = np.add.reduceat(label[row[order]], start) if len(start) else np.zeros(0)
+def fit(row: np.ndarray, feature: np.ndarray, dense: np.ndarray, label: np.ndarray) -> Linear:
+    """Keep the features that differ most between the labels (chi-square), then fit by gradient steps.
+
+    Features are numbered from 0; the model has their numbers as codes.
+    """
     n, p = len(label), label.sum()
+    held = np.bincount(feature).astype(float)
     expected = held * p / max(n, 1)
-    chi = (positive - expected) ** 2 / np.maximum(expected * (1 - held / n) * (1 - p / n), 1e-9)
+    chi = (np.bincount(feature, label[row]) - expected) ** 2 / np.maximum(expected * (1 - held / n) * (1 - p / n), 1e-9)
     chi[held < LEAST_EXAMPLES] = 0
     best = np.argsort(-chi, kind="stable")[:FEATURES]
-    codes = np.sort(code[order][start[best[chi[best] > 4]]])
-    rows, place = _places(codes, row, code)
+    codes = np.sort(best[chi[best] > 4])
+    rows, place = _places(codes, row, feature)
     model = Linear(codes, np.zeros(len(codes)), np.zeros(dense.shape[1]), 0.0)
     slopes = [np.full(len(codes), 1e-6), np.full(dense.shape[1], 1e-6), 1e-6]
     for _ in range(STEPS):
@@ -104,28 +104,37 @@ def fit(row: np.ndarray, code: np.ndarray, dense: np.ndarray, label: np.ndarray)
     return model
 
 
-def fit_chain(texts: pa.Array, labels: np.ndarray) -> list[Linear]:
-    """A model for each column of ``labels`` (0 and 1), in their order."""
-    parts, at = [], 0
+def _numbered(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(text, feature) pairs with numbered features, and the features' codes. Those of few texts are left out."""
+    rows, codes = [np.zeros(0, np.int32)], [np.zeros(0, np.uint64)]
     for block in W.blocks(texts):
         row, code = _features(block)
-        parts.append((row + at, code))
-        at += len(block)
-    row, code = (np.concatenate(x) for x in zip(*parts))
-    fold = np.arange(at) % FOLDS
-    earlier, chain = np.zeros((at, 0)), []
+        rows.append((row + block.first_row).astype(np.int32))
+        codes.append(code)
+    row, code = np.concatenate(rows), np.concatenate(codes)
+    del rows, codes
+    ordered = np.sort(code)
+    often = W.distinct(ordered[LEAST_EXAMPLES - 1 :][ordered[LEAST_EXAMPLES - 1 :] == ordered[: 1 - LEAST_EXAMPLES]])
+    del ordered
+    return *(x.astype(np.int32) for x in _places(often, row, code)), often
+
+
+def fit_chain(texts: pa.Array, labels: np.ndarray) -> list[Linear]:
+    """A model for each column of ``labels`` (0 and 1), in their order."""
+    row, feature, codes = _numbered(texts)
+    fold = np.arange(len(texts)) % FOLDS
+    earlier, chain = np.zeros((len(texts), 0)), []
     for label in labels.T.astype(float):
-        chain.append(fit(row, code, earlier, label))
-        unseen = np.zeros(at)
+        chain.append(fit(row, feature, earlier, label))
+        unseen = np.zeros(len(texts))
         for k in range(FOLDS):
             here = fold != k
-            number = np.cumsum(here) - 1
             mine = here[row]
-            model = fit(number[row[mine]], code[mine], earlier[here], label[here])
+            model = fit((np.cumsum(here) - 1)[row[mine]], feature[mine], earlier[here], label[here])
             other = ~mine
-            unseen[~here] = model.probability(*_places(model.codes, row[other], code[other]), earlier)[~here]
+            unseen[~here] = model.probability(*_places(model.codes, row[other], feature[other]), earlier)[~here]
         earlier = np.column_stack((earlier, unseen))
-    return chain
+    return [Linear(codes[m.codes], m.weights, m.dense, m.bias) for m in chain]
 
 
 def probabilities(chain: list[Linear], texts: pa.Array) -> np.ndarray:
