@@ -125,39 +125,44 @@ def pieces_of(batches: Iterable[pa.RecordBatch], rows: int = ROWS) -> Iterator[p
             yield batch.slice(at, rows)
 
 
-def _with_column(batch: pa.RecordBatch, drop: str, name: str, values: pa.Array) -> pa.RecordBatch:
-    kept = [c for c in batch.schema.names if c != drop]
-    return pa.RecordBatch.from_arrays([*(batch[c] for c in kept), values], [*kept, name])
+def encode(
+    spark: SparkSession, docs: DataFrame, text: str = "text", ids: str = "token_ids", path: str | None = None, decoded: str | None = None
+) -> DataFrame:
+    """Replace the column ``text`` by its token ids; ``decoded`` names a column for what these decode to, if wanted.
 
-
-def encode(spark: SparkSession, docs: DataFrame, text: str = "text", ids: str = "token_ids", path: str | None = None) -> DataFrame:
-    """Replace the column ``text`` by its token ids. A null text is empty and has none. Other columns stay."""
+    A null text is empty and has no tokens. Other columns stay, but for those with the new names.
+    """
     coder = spark.sparkContext.broadcast(load(path))  # as large as the vocabulary
+    kept = [c for c in docs.columns if c not in (text, ids, decoded)]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces_of(batches):
             found = [coder.value.encode(t or "") for t in batch[text].to_pylist()]
-            yield _with_column(batch, text, ids, pa.array(found, pa.binary()))
+            new = [pa.array(found, pa.binary())] + ([pa.array(map(coder.value.decode, found), pa.string())] if decoded else [])
+            yield pa.RecordBatch.from_arrays([*(batch[c] for c in kept), *new], schema.names)
 
-    rest = docs.drop(text).schema
-    return docs.mapInArrow(run, rest.add(ids, "binary"))
+    schema = docs.select(*kept).schema.add(ids, "binary")
+    if decoded:
+        schema = schema.add(decoded, "string")
+    return docs.select(*kept, text).mapInArrow(run, schema)
 
 
 def decode(spark: SparkSession, tokens: DataFrame, ids: str = "token_ids", text: str = "decoded", path: str | None = None) -> DataFrame:
     """Add the column ``text`` with what the token ids stand for; null ids give an empty text."""
     coder = spark.sparkContext.broadcast(load(path))
+    kept = [c for c in tokens.columns if c != text]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces_of(batches):
             found = [coder.value.decode(t or b"") for t in batch[ids].to_pylist()]
-            yield _with_column(batch, "", text, pa.array(found, pa.string()))
+            yield pa.RecordBatch.from_arrays([*(batch[c] for c in kept), pa.array(found, pa.string())], [*kept, text])
 
-    return tokens.mapInArrow(run, tokens.select("*").schema.add(text, "string"))
+    return tokens.select(*kept).mapInArrow(run, tokens.select(*kept).schema.add(text, "string"))
 
 
 def with_round_trip(spark: SparkSession, docs: DataFrame, path: str | None = None) -> DataFrame:
     """Token count and digests of ids and decoded text for each row of ``docs``."""
-    tokens = decode(spark, encode(spark, docs.select("doc_id", "text"), path=path), path=path)
+    tokens = encode(spark, docs.select("doc_id", "text"), path=path, decoded="decoded")
     return tokens.select(
         "doc_id",
         (F.length("token_ids") / 4).cast("long").alias("n_tokens"),
