@@ -36,7 +36,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of each document, and as ``text`` what they decode to."""
-    return bpe.decode(spark, bpe.encode(spark, docs), text="text")
+    return bpe.encode(spark, docs, decoded="text")
 
 
 STAGES = [
