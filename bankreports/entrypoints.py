@@ -9,6 +9,9 @@ they read back.
 
 from __future__ import annotations
 
+import hashlib
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -268,16 +271,20 @@ def approx_daily_active_accounts(spark: SparkSession, location: str) -> DataFram
 # --- jobs, publishing and snapshots -----------------------------------------
 
 
-def regulatory_job_v1(spark: SparkSession, location: str) -> DataFrame:
-    """Run the first-version job into a fresh publishing root; describe what it published."""
-    root = T.run_folder(spark, "regulatory_job_v1")
-    return J.regulatory_job_v1(spark, read_sources(spark, location, J.V1_SOURCES), root)
+def regulatory_job_v1(
+    spark: SparkSession, location: str, root: str | None = None, targets: dict[str, str] | None = None
+) -> DataFrame:
+    """Run the first-version job; describe what it published. ``targets`` gives its reports other names."""
+    root = root or T.run_folder(spark, "regulatory_job_v1")
+    return J.regulatory_job_v1(spark, read_sources(spark, location, J.V1_SOURCES), root, targets=targets or {})
 
 
-def regulatory_job_v2(spark: SparkSession, location: str) -> DataFrame:
-    """Run the second-version job into a fresh publishing root; describe what it published."""
-    root = T.run_folder(spark, "regulatory_job_v2")
-    return J.regulatory_job_v2(spark, read_sources(spark, location, J.V2_SOURCES), root)
+def regulatory_job_v2(
+    spark: SparkSession, location: str, root: str | None = None, targets: dict[str, str] | None = None
+) -> DataFrame:
+    """Run the second-version job; describe what it published. ``targets`` gives its reports other names."""
+    root = root or T.run_folder(spark, "regulatory_job_v2")
+    return J.regulatory_job_v2(spark, read_sources(spark, location, J.V2_SOURCES), root, targets=targets or {})
 
 
 def branch_summary_publish(spark: SparkSession, location: str) -> DataFrame:
@@ -287,35 +294,31 @@ def branch_summary_publish(spark: SparkSession, location: str) -> DataFrame:
 
 
 def source_snapshot_landing(spark: SparkSession, location: str, run_id: str | None = None) -> DataFrame:
-    """Land the five sources as this run's snapshot; describe the snapshot."""
-    root = T.run_folder(spark, "source_snapshot_landing")
-    run_id = run_id or "run"
+    """Land the five sources as this run's snapshot, or reuse the one that ``run_id`` has; describe it."""
+    root = _standing_root(spark, "source_snapshot_landing", location)
+    run_id = run_id or uuid.uuid4().hex
     snap = Sn.land_snapshot(spark, lambda n: read_source(spark, location, n), root, run_id)
     return Sn.snapshot_stats(snap)
 
 
-def source_partitioned_scan(spark: SparkSession, location: str, num_partitions: int | None = None) -> DataFrame:
-    """Read the transactions in id ranges between the id's smallest and largest value."""
+def source_partitioned_scan(
+    spark: SparkSession, location: str, num_partitions: int | None = None, lower: int | None = None, upper: int | None = None
+) -> DataFrame:
+    """Read the transactions in id ranges between two bounds, by default the smallest and largest id."""
     txn = read_source(spark, location, "bank_txn")
-    lo, hi = txn.agg(F.min("transaction_id"), F.max("transaction_id")).first()
-    n = num_partitions or spark.sparkContext.defaultParallelism
-    return read_partitioned(txn, "transaction_id", lo or 0, (hi or 0) + 1, n)
+    if lower is None or upper is None:
+        least, most = txn.agg(F.min("transaction_id"), F.max("transaction_id")).first()
+        lower = lower if lower is not None else least or 0
+        upper = upper if upper is not None else (most or 0) + 1
+    return read_partitioned(txn, "transaction_id", lower, upper, num_partitions or spark.sparkContext.defaultParallelism)
 
 
 # --- incremental loads --------------------------------------------------------
 
-# Arrival days per batch and batches before the simulated stop, for the entry
-# runs below: a stopped first run followed by a resumed one.
-DAYS_PER_BATCH = 120
-STOP_AFTER_BATCHES = 4
-
 
-def _stopped_then_resumed(load) -> DataFrame:
-    try:
-        load(STOP_AFTER_BATCHES)
-    except In.BatchStopped:
-        pass
-    return load(None)
+def _standing_root(spark: SparkSession, job: str, location: str) -> str:
+    """The folder in which a job keeps its state of one source location between runs."""
+    return T.run_folder(spark, job, "of-" + hashlib.sha256(location.encode()).hexdigest()[:24])
 
 
 def txn_current_upsert(spark: SparkSession, location: str) -> DataFrame:
@@ -325,26 +328,22 @@ def txn_current_upsert(spark: SparkSession, location: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def txn_incremental_load(spark: SparkSession, location: str) -> DataFrame:
-    root = T.run_folder(spark, "txn_incremental_load")
-    txn = read_source(spark, location, "bank_txn")
-    return _stopped_then_resumed(lambda stop: In.load_current_transactions(spark, txn, root, DAYS_PER_BATCH, stop))
+def txn_incremental_load(spark: SparkSession, location: str, root: str | None = None) -> DataFrame:
+    """Merge what has arrived since the last run into the current transactions; return all of them."""
+    root = root or _standing_root(spark, "txn_incremental_load", location)
+    return In.load_current_transactions(spark, read_source(spark, location, "bank_txn"), root)
 
 
-def branch_summary_incremental(spark: SparkSession, location: str) -> DataFrame:
-    root = T.run_folder(spark, "branch_summary_incremental")
-    txn, account, branch, ops = _src(spark, location, "bank_txn", "bank_account", "bank_branch", "branch_ops")
-    return _stopped_then_resumed(
-        lambda stop: In.load_branch_summary(spark, txn, account, branch, ops, root, DAYS_PER_BATCH, stop)
-    )
+def branch_summary_incremental(spark: SparkSession, location: str, root: str | None = None) -> DataFrame:
+    """Add what has arrived since the last run to the branch totals; return the enriched summary."""
+    root = root or _standing_root(spark, "branch_summary_incremental", location)
+    return In.load_branch_summary(spark, *_src(spark, location, "bank_txn", "bank_account", "bank_branch", "branch_ops"), root)
 
 
-def aml_extract_incremental(spark: SparkSession, location: str) -> DataFrame:
-    root = T.run_folder(spark, "aml_extract_incremental")
-    customer, account, txn = _src(spark, location, "bank_customer", "bank_account", "bank_txn")
-    return _stopped_then_resumed(
-        lambda stop: In.load_aml_extract(spark, customer, account, txn, root, DAYS_PER_BATCH, stop)
-    )
+def aml_extract_incremental(spark: SparkSession, location: str, root: str | None = None) -> DataFrame:
+    """Append what has arrived since the last run to the AML extract; return all its rows."""
+    root = root or _standing_root(spark, "aml_extract_incremental", location)
+    return In.load_aml_extract(spark, *_src(spark, location, "bank_customer", "bank_account", "bank_txn"), root)
 
 
 # --- customer clusters and entities -----------------------------------------

@@ -18,7 +18,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bankreports.operators.joins import bounded_broadcast
 
 
 def asof_lookup(
@@ -42,7 +41,6 @@ def asof_lookup(
         F.col("valid_to").alias("_h_to"),
         *[F.col(v).alias(f"_h_{v}") for v in values],
     )
-    h = bounded_broadcast(h)
     f = facts.withColumn("_at", at)
     cond = (
         (f[fact_key] == h["_h_key"])

@@ -1,15 +1,9 @@
-"""Join helpers: size-checked broadcast and per-account pre-aggregation.
+"""Per-account totals, taken before transactions meet accounts.
 
-Two rules keep the transaction joins cheap at any scale:
-
-* Only tables with a checked size are broadcast. Branch and branch-details
-  tables do not grow with the data, but the check still runs, so a larger
-  table than expected falls back to a shuffle join instead of exhausting
-  executor memory.
-* Transactions are summed per account *before* they meet the account table
-  wherever the report only needs totals. The join is then account-sized, and a
-  clearing account holding a large share of all rows becomes a single row
-  after the map-side partial aggregation, so it cannot skew a join task.
+Transactions are summed per account wherever a report only needs totals. The join is
+then account-sized, and a clearing account holding a large share of all rows becomes
+a single row after the map-side partial aggregation, so it cannot skew a join task.
+Whether a join broadcasts a side is left to Spark, which knows its measured size.
 """
 
 from __future__ import annotations
@@ -17,19 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension table (rows) that is broadcast to every executor.
-BROADCAST_MAX_ROWS = 200_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``broadcast(df)`` if it has at most ``max_rows`` rows, else ``df`` unchanged.
-
-    The check reads at most ``max_rows + 1`` rows and returns one number to
-    the driver; nothing else is collected.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
 
 def per_account_totals(txn: DataFrame, *keys: str) -> DataFrame:
     """Row count and exact amount sum of transactions per account (and ``keys``).

@@ -24,7 +24,6 @@ from pyspark.sql import types as T
 
 from bankreports.contracts import MONEY_TOTAL
 from bankreports.functions import exact_sum, is_active, month_text, norm_type, strip_blanks, total
-from bankreports.operators.joins import bounded_broadcast
 from bankreports.operators.versions import current_versions
 from bankreports.plans.reports import account_branch_totals
 
@@ -465,7 +464,7 @@ def daily_branch_activity(txn: DataFrame, account: DataFrame, branch: DataFrame)
     """Joined-row count and gross amount per branch and transaction date."""
     dated = txn.where(F.col("transaction_date").isNotNull())
     totals = account_branch_totals(dated, account, "transaction_date").where(F.col("branch_id").isNotNull())
-    branches = bounded_broadcast(branch.select("branch_id"))
+    branches = branch.select("branch_id")
     return (
         totals.join(branches, "branch_id")
         .groupBy("branch_id", "transaction_date")
@@ -589,7 +588,7 @@ def inactive_branch_activity(txn: DataFrame, account: DataFrame, details: DataFr
     acc = account.select("account_id", "branch_id").where(F.col("account_id").isNotNull())
     return (
         per_account.join(acc, "account_id")
-        .join(bounded_broadcast(inactive), "branch_id")
+        .join(inactive, "branch_id")
         .groupBy("branch_id")
         .agg(
             F.sum("n").alias("n_rows"),

@@ -1,33 +1,25 @@
-"""Incremental loads over transaction arrival batches, restart-safe.
-
-Transactions arrive in batches by calendar day of ``loaded_at``. A load keeps
-three things under its own root folder:
-
-* ``arrivals`` -- the delivered rows landed once, partitioned by arrival day,
-  so every batch is one partition read with partition pruning instead of a
-  scan of the whole history;
-* its *state* -- the current transactions table, the running branch totals
-  or the appended extract rows, each batch's result written into a folder
-  named for the batch's last day;
-* ``_done`` -- the high-water mark: one row per completed batch, appended
-  only after that batch's state is fully written.
-
-A run reads the newest mark, takes the arrival days after it, oldest first,
-and for each batch writes state then mark. A run stopped anywhere leaves at
-most a half-written folder of a batch without mark; the restarted run
-rewrites that folder from the same inputs and marks it once, so no batch is
-lost or counted twice. State is always read back from written folders, which
-also cuts the lineage between batches.
-
-``days_per_batch`` groups consecutive arrival days into one batch (1 gives
-daily batches); merging is order-independent, so the final state does not
-depend on the grouping.
+"""Incremental loads of transactions by arrival day, restart-safe.
+
+A load keeps its state under a root folder of its own: the current transactions, the
+running branch totals, or the extract's rows. ``_done`` beside it is the high-water mark:
+the last arrival day (calendar day of ``loaded_at``) of each completed run, appended
+only after that run's state is fully written.
+
+A run takes the arrival days after the mark, oldest first, writes their state into a
+folder of its own and then sets the mark. A day is never split between runs, so a run
+should start after the last day's arrivals are complete. A run stopped anywhere leaves at
+most a folder that no mark names, which nobody reads; the next run takes the same days
+again. All days that wait are merged in one pass, which gives the same state as a pass for each.
+
+Rows without an arrival time cannot be told old from new. They stay out of the state and are
+added from the source whenever the result is read.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterator
+import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,16 +30,7 @@ from bankreports.operators.versions import current_versions
 from bankreports.plans import reports as R
 from bankreports.sources import tables as Tb
 
-DONE_SCHEMA = T.StructType(
-    [
-        T.StructField("last_day", T.DateType(), False),
-        T.StructField("committed_at", T.TimestampNTZType(), False),
-    ]
-)
-
-
-class BatchStopped(RuntimeError):
-    """A load was told to stop after a batch (to exercise restarts)."""
+DONE_SCHEMA = T.StructType([T.StructField("last_day", T.DateType(), False), T.StructField("folder", T.StringType(), False)])
 
 
 def merge_current(current: DataFrame | None, delivered: DataFrame) -> DataFrame:
@@ -64,175 +47,76 @@ def merge_current(current: DataFrame | None, delivered: DataFrame) -> DataFrame:
     return current_versions(rows)
 
 
-# --------------------------------------------------------------------------
-# Arrivals and the high-water mark
-# --------------------------------------------------------------------------
-
-
-def land_arrivals(spark: SparkSession, txn: DataFrame, root: str) -> DataFrame:
-    """Delivered rows partitioned by arrival day under ``root/arrivals`` (landed once).
-
-    The list of arrival days is written beside them (``_arrival_days``, one
-    row per day) so that finding the pending batches reads that small table,
-    not every day folder. The two are complete once ``_arrivals_complete``
-    exists; a landing stopped before that is redone in full.
-    """
-    path = f"{root}/arrivals"
-    if not Tb.table_exists(spark, f"{root}/_arrivals_complete"):
-        landed = txn.withColumn("arrival_day", F.to_date("loaded_at"))
-        landed.write.mode("overwrite").partitionBy("arrival_day").parquet(path)
-        days = landed.select("arrival_day").distinct().coalesce(1)
-        Tb.write_table(days, f"{root}/_arrival_days")
-        Tb.write_table(spark.createDataFrame([(dt.datetime.now(),)], "landed_at timestamp_ntz"), f"{root}/_arrivals_complete")
-    return spark.read.parquet(path)
-
-
-def arrival_days(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(f"{root}/_arrival_days")
-
-
-def last_done(spark: SparkSession, root: str) -> dt.date | None:
-    """The last arrival day of the newest completed batch, or None."""
+def done(spark: SparkSession, root: str) -> list[tuple[dt.date, str]]:
+    """Last day and state folder of each completed run, in order."""
     path = f"{root}/_done"
     if not Tb.table_exists(spark, path):
-        return None
-    return spark.read.schema(DONE_SCHEMA).parquet(path).agg(F.max("last_day")).first()[0]
-
-
-def mark_done(spark: SparkSession, root: str, day: dt.date) -> None:
-    row = spark.createDataFrame([(day, dt.datetime.now())], DONE_SCHEMA).coalesce(1)
-    Tb.write_table(row, f"{root}/_done", "append")
-
+        return []
+    return [tuple(r) for r in spark.read.schema(DONE_SCHEMA).parquet(path).orderBy("last_day").collect()]
 
-def pending_batches(days: DataFrame, after: dt.date | None, days_per_batch: int) -> Iterator[list[dt.date]]:
-    """Arrival days after ``after``, oldest first, in groups of ``days_per_batch``.
 
-    The day list (one value per calendar day) is the only thing read back to
-    the driver.
-    """
-    days = days.where(F.col("arrival_day").isNotNull())
+def pending_days(txn: DataFrame, after: dt.date | None, most: int | None = None) -> list[dt.date]:
+    """Arrival days after ``after``, oldest first, and no more than ``most``. One value a calendar day is read back."""
+    arrived = txn.where("loaded_at IS NOT NULL")
     if after is not None:
-        days = days.where(F.col("arrival_day") > F.lit(after))
-    ordered = [r[0] for r in days.orderBy("arrival_day").collect()]
-    for i in range(0, len(ordered), days_per_batch):
-        yield ordered[i : i + days_per_batch]
-
-
-def _batch(arrivals: DataFrame, days: list[dt.date]) -> DataFrame:
-    return arrivals.where(F.col("arrival_day").isin(days)).select(*TRANSACTION.columns)
-
-
-def _run_batches(spark, txn, root, days_per_batch, stop_after_batches, write_batch) -> None:
-    arrivals = land_arrivals(spark, txn, root)
-    done = 0
-    for days in pending_batches(arrival_days(spark, root), last_done(spark, root), days_per_batch):
-        write_batch(_batch(arrivals, days), days[-1], last_done(spark, root))
-        mark_done(spark, root, days[-1])
-        done += 1
-        if stop_after_batches is not None and done >= stop_after_batches:
-            raise BatchStopped(f"stopped after batch ending {days[-1]}")
-
-
-def _day_folder(root: str, kind: str, day: dt.date) -> str:
-    return f"{root}/{kind}/batch_end={day.isoformat()}"
-
+        arrived = arrived.where(F.col("loaded_at") >= F.lit(after + dt.timedelta(days=1)).cast("timestamp_ntz"))
+    days = sorted(r[0] for r in arrived.select(F.to_date("loaded_at")).distinct().collect())
+    return days[:most]
 
-# --------------------------------------------------------------------------
-# The three loads
-# --------------------------------------------------------------------------
 
+def _run(
+    spark: SparkSession, txn: DataFrame, root: str, max_days: int | None, state: Callable[[DataFrame, DataFrame | None], DataFrame]
+) -> tuple[list[DataFrame], DataFrame]:
+    """Load the pending days. Returns the state of each completed run, and the rows without an arrival time.
 
-def load_current_transactions(
-    spark: SparkSession,
-    txn: DataFrame,
-    root: str,
-    days_per_batch: int = 1,
-    stop_after_batches: int | None = None,
-) -> DataFrame:
-    """Merge arrival batches into the current transactions table; return the table after the newest mark.
-
-    Each batch's merged table is written as a new version folder; the
-    previous version is read back from its folder, never recomputed.
+    ``state`` makes a run's state from its rows and the state before it.
     """
-
-    def write_batch(batch: DataFrame, day: dt.date, prev: dt.date | None) -> None:
-        current = spark.read.parquet(_day_folder(root, "current", prev)) if prev else None
-        Tb.write_table(merge_current(current, batch), _day_folder(root, "current", day))
-
-    _run_batches(spark, txn, root, days_per_batch, stop_after_batches, write_batch)
-    last = last_done(spark, root)
-    return spark.read.parquet(_day_folder(root, "current", last)).select(*TRANSACTION.columns)
+    before = done(spark, root)
+    if days := pending_days(txn, before[-1][0] if before else None, max_days):
+        first, end = (F.lit(d).cast("timestamp_ntz") for d in (days[0], days[-1] + dt.timedelta(days=1)))
+        rows = txn.where((F.col("loaded_at") >= first) & (F.col("loaded_at") < end))
+        folder = f"{root}/state/{uuid.uuid4().hex}"
+        Tb.write_table(state(rows, spark.read.parquet(before[-1][1]) if before else None), folder)
+        Tb.write_table(spark.createDataFrame([(days[-1], folder)], DONE_SCHEMA).coalesce(1), f"{root}/_done", "append")
+        before.append((days[-1], folder))
+    return [spark.read.parquet(folder) for _, folder in before], txn.where("loaded_at IS NULL")
 
 
-BRANCH_TOTALS_SCHEMA = "BRANCH_ID bigint, BRANCH_NAME string, TOTAL_TRANSACTIONS bigint, TOTAL_AMOUNT decimal(25,2)"
+def load_current_transactions(spark: SparkSession, txn: DataFrame, root: str, max_days: int | None = None) -> DataFrame:
+    """Merge the pending arrival days (``max_days`` at most) into the current transactions; return all of them."""
+    states, undated = _run(spark, txn, root, max_days, lambda rows, before: merge_current(before, rows))
+    return merge_current(states[-1] if states else None, undated)
 
 
 def load_branch_summary(
-    spark: SparkSession,
-    txn: DataFrame,
-    account: DataFrame,
-    branch: DataFrame,
-    details: DataFrame,
-    root: str,
-    days_per_batch: int = 1,
-    stop_after_batches: int | None = None,
+    spark: SparkSession, txn: DataFrame, account: DataFrame, branch: DataFrame, details: DataFrame, root: str, max_days: int | None = None
 ) -> DataFrame:
-    """Keep per-branch totals current by merging each batch's delta; return the enriched summary.
+    """Keep per-branch totals current by adding those of the pending days; return the enriched summary.
 
-    A batch's delta is the first-version summary of the batch alone (counted
-    per account before meeting accounts and branches); it is added to the
-    stored totals, whose size is the number of branches. The details are
-    joined at the end, as in the full report.
+    New rows are counted per account before they meet accounts and branches, then added to the
+    stored totals, whose size is the number of branches. The details are joined at the end.
     """
 
-    def write_batch(batch: DataFrame, day: dt.date, prev: dt.date | None) -> None:
-        delta = R.branch_summary(batch, account, branch)
-        if prev:
-            delta = spark.read.parquet(_day_folder(root, "totals", prev)).unionByName(delta)
-        merged = delta.groupBy("BRANCH_ID", "BRANCH_NAME").agg(
-            F.sum("TOTAL_TRANSACTIONS").alias("TOTAL_TRANSACTIONS"),
-            F.sum("TOTAL_AMOUNT").cast(MONEY_SUM).alias("TOTAL_AMOUNT"),
+    def added(rows: DataFrame, before: DataFrame | None) -> DataFrame:
+        new = R.branch_summary(rows, account, branch)
+        both = new if before is None else before.unionByName(new)
+        return both.groupBy("BRANCH_ID", "BRANCH_NAME").agg(
+            F.sum("TOTAL_TRANSACTIONS").alias("TOTAL_TRANSACTIONS"), F.sum("TOTAL_AMOUNT").cast(MONEY_SUM).alias("TOTAL_AMOUNT")
         )
-        Tb.write_table(merged.coalesce(1), _day_folder(root, "totals", day))
 
-    _run_batches(spark, txn, root, days_per_batch, stop_after_batches, write_batch)
-    last = last_done(spark, root)
-    if last is None:
-        totals = spark.createDataFrame([], BRANCH_TOTALS_SCHEMA)
-    else:
-        totals = spark.read.parquet(_day_folder(root, "totals", last))
-    return R.enrich_with_details(totals, details)
+    states, undated = _run(spark, txn, root, max_days, added)
+    return R.enrich_with_details(added(undated, states[-1] if states else None), details)
 
 
 def load_aml_extract(
-    spark: SparkSession,
-    customer: DataFrame,
-    account: DataFrame,
-    txn: DataFrame,
-    root: str,
-    days_per_batch: int = 1,
-    stop_after_batches: int | None = None,
+    spark: SparkSession, customer: DataFrame, account: DataFrame, txn: DataFrame, root: str, max_days: int | None = None
 ) -> DataFrame:
-    """Append each batch's AML extract rows; return every row of the completed batches.
-
-    A batch writes its rows into its own folder (overwritten on a rerun of
-    that batch), and readers take only folders up to the newest mark, so a
-    stopped batch's partial rows are never seen or appended twice.
-    """
-
-    def write_batch(batch: DataFrame, day: dt.date, prev: dt.date | None) -> None:
-        Tb.write_table(R.aml_customer_transactions(customer, account, batch), _day_folder(root, "extract", day))
-
-    _run_batches(spark, txn, root, days_per_batch, stop_after_batches, write_batch)
-    last = last_done(spark, root)
-    cols = list(R.aml_customer_transactions(customer, account, txn.limit(0)).columns)
-    if last is None:
-        return R.aml_customer_transactions(customer, account, txn.limit(0))
-    return (
-        spark.read.parquet(f"{root}/extract")
-        .where(F.col("batch_end") <= F.lit(last))
-        .select(*cols)
-    )
+    """Append the pending days' rows to the AML extract; return every row of the completed runs."""
+    states, extract = _run(spark, txn, root, max_days, lambda rows, before: R.aml_customer_transactions(customer, account, rows))
+    extract = R.aml_customer_transactions(customer, account, extract)
+    for state in states:
+        extract = extract.unionByName(state)
+    return extract
 
 
 # Reference SQL of the current transactions table over the delivered rows.

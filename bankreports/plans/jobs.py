@@ -11,7 +11,7 @@ A job run is:
    branch summary are written into the run's own version folders and a single
    commit row makes them visible (see :mod:`bankreports.sources.tables`), so a
    run that stops half way leaves the previous pair readable, and a rerun
-   with the same run id rewrites its folders and commits once;
+   with the same run id completes it, or changes nothing if it was committed;
 3. *a description of what was published*, read back from the committed
    tables: row count and exact amount total per report.
 
@@ -22,7 +22,8 @@ exception, never a normal exit.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,6 +41,10 @@ from bankreports.sources import tables as T
 
 V1_SOURCES = ("bank_customer", "bank_account", "bank_txn", "bank_branch")
 V2_SOURCES = V1_SOURCES + ("branch_ops",)
+#: The summary with decimal totals, kept beside the published one.
+EXACT_SUMMARY = f"{SUMMARY_TABLE}_EXACT"
+#: Reports are published under their own names unless a job is given others.
+NAMES: Mapping[str, str] = {}
 
 
 def v1_reports(sources: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -51,41 +56,36 @@ def v1_reports(sources: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     }
 
 
-def v2_reports(sources: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """The second-version pair: AML extract and enriched summary in the published types."""
+def v2_reports(spark: SparkSession, sources: Mapping[str, DataFrame], root: str, run_id: str) -> dict[str, DataFrame | Callable[[], DataFrame]]:
+    """The second-version pair: AML extract and enriched summary in the published types.
+
+    The summary is first written with its decimal totals, from which the published one is converted.
+    """
     s = sources
     enriched = R.branch_summary_enriched(s["bank_txn"], s["bank_account"], s["bank_branch"], s["branch_ops"])
     return {
         AML_TABLE: R.aml_customer_transactions(s["bank_customer"], s["bank_account"], s["bank_txn"]),
-        SUMMARY_TABLE: R.conform_summary(enriched),
+        EXACT_SUMMARY: enriched,
+        SUMMARY_TABLE: lambda: R.conform_summary(spark.read.parquet(T.version_path(root, EXACT_SUMMARY, run_id))),
     }
 
 
-def _amount_column(df: DataFrame) -> F.Column:
-    """The report's money column as an exact decimal.
-
-    The published summary holds its total as a double converted once from a
-    two-digit decimal; casting it back to decimal(25,2) restores that decimal
-    exactly for any bank-sized total, so the sum stays exact.
-    """
-    name = "AMOUNT" if "AMOUNT" in df.columns else "TOTAL_AMOUNT"
-    return F.col(name).cast(MONEY_SUM)
-
-
-def describe_published(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """``(table_name, n_rows, amount_sum)`` of each published table, in name order."""
-    parts = [
-        df.agg(
-            F.lit(name).alias("table_name"),
-            F.count(F.lit(1)).alias("n_rows"),
-            F.sum(_amount_column(df)).cast(MONEY_TOTAL).alias("amount_sum"),
-        )
-        for name, df in sorted(tables.items())
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def describe_published(spark: SparkSession, root: str, targets: Mapping[str, str] = NAMES) -> DataFrame:
+    """``(table_name, n_rows, amount_sum)`` of both reports as last committed, the amount summed from decimals."""
+    run_id = T.latest_run(spark, root)
+    parts = []
+    for report, amount in ((AML_TABLE, "AMOUNT"), (SUMMARY_TABLE, "TOTAL_AMOUNT")):
+        name, exact = targets.get(report, report), T.version_path(root, EXACT_SUMMARY, run_id)
+        table = T.read_published(spark, root, name)
+        source = spark.read.parquet(exact) if report == SUMMARY_TABLE and T.table_exists(spark, exact) else table
+        label = F.lit(name).alias("table_name")
+        parts.append(table.select(label, F.lit(1).alias("row"), F.lit(None).cast(MONEY_SUM).alias("amount")))
+        parts.append(source.select(label, F.lit(None).cast("int").alias("row"), F.col(amount).cast(MONEY_SUM).alias("amount")))
+    every = reduce(DataFrame.unionByName, parts)
+    # A table without rows has no group, but a line in the description.
+    names = spark.createDataFrame([(targets.get(r, r),) for r in (AML_TABLE, SUMMARY_TABLE)], "table_name string")
+    sums = every.groupBy("table_name").agg(F.count("row").alias("n_rows"), F.sum("amount").cast(MONEY_TOTAL).alias("amount_sum"))
+    return names.join(sums, "table_name", "left").select("table_name", F.coalesce("n_rows", F.lit(0)).alias("n_rows"), "amount_sum")
 
 
 def check_schema_kept(spark: SparkSession, root: str, reports: Mapping[str, DataFrame], tables: tuple[str, ...]) -> None:
@@ -106,41 +106,35 @@ def check_schema_kept(spark: SparkSession, root: str, reports: Mapping[str, Data
 def publish_reports(
     spark: SparkSession,
     root: str,
-    reports: Mapping[str, DataFrame],
-    run_id: str | None = None,
+    reports: Mapping[str, DataFrame | Callable[[], DataFrame]],
+    run_id: str,
     keep_schema: tuple[str, ...] = (),
-    stop_after: str | None = None,
+    targets: Mapping[str, str] = NAMES,
 ) -> DataFrame:
     """Stage every report of the run, commit them together, describe what was published.
 
-    ``keep_schema`` names reports whose committed schema must not change: the
-    run is refused before anything is written if it would. ``stop_after``
-    ends the run with an error after staging that report and before the
-    commit, as an operator stopping a run would.
+    ``keep_schema`` names reports whose committed schema must not change: the run is
+    refused before anything is written if it would. ``targets`` gives reports other names.
     """
-    run_id = run_id or uuid.uuid4().hex
-    check_schema_kept(spark, root, reports, keep_schema)
-    compression = {SUMMARY_TABLE: SUMMARY_COMPRESSION}
-    T.publish(spark, root, dict(reports), run_id, compression, fail_after=stop_after)
-    return describe_published({name: T.read_published(spark, root, name) for name in reports})
+    named = {targets.get(name, name): df for name, df in reports.items()}
+    check_schema_kept(spark, root, named, tuple(targets.get(name, name) for name in keep_schema))
+    T.publish(spark, root, named, run_id, {targets.get(SUMMARY_TABLE, SUMMARY_TABLE): SUMMARY_COMPRESSION})
+    return describe_published(spark, root, targets)
 
 
 def regulatory_job_v1(
-    spark: SparkSession, sources: Mapping[str, DataFrame], root: str, run_id: str | None = None
+    spark: SparkSession, sources: Mapping[str, DataFrame], root: str, run_id: str | None = None, targets: Mapping[str, str] = NAMES
 ) -> DataFrame:
     """First-version job: the extract and the four-column summary, the summary's schema kept."""
-    return publish_reports(spark, root, v1_reports(sources), run_id, keep_schema=(SUMMARY_TABLE,))
+    return publish_reports(spark, root, v1_reports(sources), run_id or uuid.uuid4().hex, (SUMMARY_TABLE,), targets)
 
 
 def regulatory_job_v2(
-    spark: SparkSession,
-    sources: Mapping[str, DataFrame],
-    root: str,
-    run_id: str | None = None,
-    stop_after: str | None = None,
+    spark: SparkSession, sources: Mapping[str, DataFrame], root: str, run_id: str | None = None, targets: Mapping[str, str] = NAMES
 ) -> DataFrame:
     """Second-version job: the extract and the enriched summary, replacing the summary's schema."""
-    return publish_reports(spark, root, v2_reports(sources), run_id, stop_after=stop_after)
+    run_id = run_id or uuid.uuid4().hex
+    return publish_reports(spark, root, v2_reports(spark, sources, root, run_id), run_id, targets=targets)
 
 
 def publish_summary_table(
@@ -156,7 +150,10 @@ def publish_summary_table(
     """
     conformed = R.conform_summary(summary)
     T.write_table(conformed, path, "overwrite", SUMMARY_COMPRESSION)
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    if spark.catalog.tableExists(table):
+        if spark.catalog.getTable(table).tableType != "EXTERNAL":
+            raise ValueError(f"{table} holds its own data and is not replaced")
+        spark.sql(f"DROP TABLE {table}")  # the files stay
     spark.catalog.createTable(table, path=path, source="parquet")
     props = ", ".join(f"'{k}' = '{v}'" for k, v in sorted(SUMMARY_TABLE_PROPERTIES.items()))
     spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ({props})")

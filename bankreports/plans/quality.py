@@ -27,7 +27,6 @@ from pyspark.sql import types as T
 
 from bankreports.contracts import REFERENCES, SOURCES, TableContract
 from bankreports.functions import norm_type
-from bankreports.operators.joins import bounded_broadcast
 
 # Transaction types a delivered record may carry once trimmed and upper-cased.
 VALID_TYPES = ("DEPOSIT", "WITHDRAWAL")
@@ -260,7 +259,7 @@ def duplicate_transaction_report(txn: DataFrame) -> DataFrame:
 
 def _known_accounts(account: DataFrame) -> DataFrame:
     ids = account.select(F.col("account_id").alias("known_id")).where(F.col("known_id").isNotNull()).distinct()
-    return bounded_broadcast(ids)
+    return ids
 
 
 def quarantine_reasons(txn: DataFrame, account: DataFrame) -> DataFrame:
@@ -325,7 +324,7 @@ def reference_violations(
     over distinct values and a hot value costs one row.
     """
     per_value = df.groupBy(F.col(column).alias("v")).agg(F.count(F.lit(1)).alias("n"))
-    keys = bounded_broadcast(
+    keys = (
         referenced.select(F.col(ref_column).alias("k")).where(F.col("k").isNotNull()).distinct()
     )
     looked = per_value.join(keys, per_value["v"] == keys["k"], "left")

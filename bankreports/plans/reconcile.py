@@ -16,13 +16,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bankreports.functions import total
-from bankreports.operators.joins import bounded_broadcast
 from bankreports.operators.versions import multiset_diff
 
 
 def _account_class(account: DataFrame, ref_column: str, ref: DataFrame, ref_key: str, missing: str) -> DataFrame:
     """``(account_id, cls)``: ``missing`` when no account row of the id finds its reference."""
-    keys = bounded_broadcast(ref.select(F.col(ref_key).alias("ref_key")).where(F.col("ref_key").isNotNull()).distinct())
+    keys = ref.select(F.col(ref_key).alias("ref_key")).where(F.col("ref_key").isNotNull()).distinct()
     acc = account.select("account_id", ref_column).where(F.col("account_id").isNotNull())
     found = acc.join(keys, acc[ref_column] == keys["ref_key"], "left")
     per_id = found.groupBy("account_id").agg(F.max(F.col("ref_key").isNotNull()).alias("ok"))

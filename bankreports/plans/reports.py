@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from bankreports.contracts import MONEY_SUM, SUMMARY_TARGET_SCHEMA
 from bankreports.functions import is_active
-from bankreports.operators.joins import bounded_broadcast, per_account_totals
+from bankreports.operators.joins import per_account_totals
 
 
 def join_customer_account(customer: DataFrame, account: DataFrame) -> DataFrame:
@@ -73,7 +73,7 @@ def branch_summary(txn: DataFrame, account: DataFrame, branch: DataFrame) -> Dat
     own group. Branches without joined rows have no row.
     """
     totals = account_branch_totals(txn, account).where(F.col("branch_id").isNotNull())
-    branches = bounded_broadcast(branch.select("branch_id", "branch_name"))
+    branches = branch.select("branch_id", "branch_name")
     joined = totals.join(branches, "branch_id", "inner")
     return joined.groupBy("branch_id", "branch_name").agg(
         F.sum("n_rows").alias("TOTAL_TRANSACTIONS"),
@@ -96,7 +96,7 @@ def enrich_with_details(summary: DataFrame, details: DataFrame, how: str = "left
     """
     if how not in ("left", "inner"):
         raise ValueError("how must be 'left' or 'inner'")
-    ops = bounded_broadcast(
+    ops = (
         details.select(
             F.col("branch_id").alias("BRANCH_ID"), "region", "last_audit_date", "is_active"
         )

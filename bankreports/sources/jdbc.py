@@ -25,6 +25,8 @@ def range_predicates(column: str, lower: int, upper: int, num_partitions: int) -
     if num_partitions == 1 or upper <= lower:
         return ["1 = 1"]
     n = min(num_partitions, upper - lower)
+    if n == 1:
+        return ["1 = 1"]
     stride = (upper - lower) // n
     bounds = [lower + i * stride for i in range(1, n)]
     preds = []
@@ -75,18 +77,15 @@ def read_jdbc_table(
     )
 
 
-def read_partitioned(
-    df: DataFrame, column: str, lower: int, upper: int, num_partitions: int
-) -> DataFrame:
-    """Split an already-bound table into id ranges, one scan per range.
+def read_partitioned(df: DataFrame, column: str, lower: int, upper: int, num_partitions: int) -> DataFrame:
+    """Deal a table that is read once out to partitions by ranges of ``column``.
 
-    Used for file sources that should be read in the same id ranges as the
-    database: each range is its own filtered scan (the filter reaches the
-    Parquet reader), and their union is exactly the table as a multiset.
+    Values outside the bounds go to the first or last range and NULLs to the first,
+    so the result is exactly the table, whatever the bounds and the number of ranges.
     """
-    preds = range_predicates(column, lower, upper, num_partitions)
-    parts = [df.where(F.expr(f"({p})")) for p in preds]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionAll(p)
-    return out
+    if num_partitions < 1:
+        raise ValueError("num_partitions must be at least 1")
+    width = max(1, -(-(upper - lower) // num_partitions))
+    place = F.floor((F.col(column) - lower) / width)
+    inside = F.least(F.greatest(F.coalesce(place, F.lit(0)), F.lit(0)), F.lit(num_partitions - 1))
+    return df.repartitionByRange(num_partitions, inside)

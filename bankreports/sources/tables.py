@@ -1,34 +1,36 @@
 """Directory tables the jobs write: run folders, guarded overwrites and commits.
 
 Jobs write Parquet directory tables under a folder that every executor can
-reach. The folder comes from the session: ``spark.checkpoint.dir`` when the
-cluster names one (a shared file system or object store), else the SQL
-warehouse. Nothing machine-local is used, so a lost executor's tasks are
-simply re-run by Spark and rewrite their own files.
+reach. The folder comes from the session: ``spark.checkpoint.dir``, a shared file
+system or object store. Only a local session may do without it and gets the SQL
+warehouse. A lost executor's tasks are simply re-run by Spark and rewrite their
+own files.
 
 Publishing several tables so that readers see all new or all old versions
 uses *versioned folders with a commit log*: each run writes its tables into
 ``<root>/<table>/run=<run_id>``, and only after every table is written does
-it append one row ``(run_id, committed_at)`` to ``<root>/_commits``. Readers
-resolve the newest committed run and read that run's folders, so a run that
-fails half way leaves the previous set readable, and rerunning the same run
-id rewrites its folders and commits once.
+it append one numbered row to ``<root>/_commits``. Readers resolve the commit with
+the highest number and read that run's folders, so a run that fails half way
+leaves the previous set readable. Rerunning it rewrites its folders and commits
+once; rerunning a committed run changes nothing.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import re
 import uuid
+from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from bankreports.contracts import SUMMARY_TABLE_PROPERTIES
-
 COMMIT_SCHEMA = T.StructType(
     [
         T.StructField("run_id", T.StringType(), False),
+        T.StructField("number", T.LongType(), False),
         T.StructField("committed_at", T.TimestampNTZType(), False),
         T.StructField("tables", T.ArrayType(T.StringType()), False),
     ]
@@ -40,12 +42,13 @@ class SchemaMismatch(ValueError):
 
 
 def shared_root(spark: SparkSession) -> str:
-    """Shared folder for job output: the checkpoint folder, else the warehouse."""
+    """Shared folder for job output: the checkpoint folder; in a local session else the warehouse."""
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.sql.warehouse.dir")
+    if not root and not re.match(r"local(\[|$)", spark.sparkContext.master):
+        raise ValueError("spark.checkpoint.dir must name a folder that all executors share")
+    root = root or spark.conf.get("spark.sql.warehouse.dir")
     return root.rstrip("/")
 
 
@@ -63,12 +66,14 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite", compression:
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds a readable Parquet table."""
+    """True when ``path`` holds a Parquet table, False when there is no such path or no file. Other errors are raised."""
     try:
         spark.read.parquet(path).schema
         return True
-    except Exception:  # AnalysisException: path does not exist or holds no files
-        return False
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return False
+        raise
 
 
 def same_schema(a: T.StructType, b: T.StructType) -> bool:
@@ -116,7 +121,7 @@ def latest_run(spark: SparkSession, root: str) -> str | None:
     """Run id of the newest commit, or None. Reads one row back to the driver."""
     row = (
         committed_runs(spark, root)
-        .orderBy(F.col("committed_at").desc(), F.col("run_id").desc())
+        .orderBy(F.col("number").desc(), F.col("run_id").desc())
         .select("run_id")
         .first()
     )
@@ -126,29 +131,24 @@ def latest_run(spark: SparkSession, root: str) -> str | None:
 def publish(
     spark: SparkSession,
     root: str,
-    tables: dict[str, DataFrame],
+    tables: dict[str, DataFrame | Callable[[], DataFrame]],
     run_id: str,
     compression: dict[str, str] | None = None,
-    fail_after: str | None = None,
 ) -> None:
-    """Write every table of the run, then commit the run.
+    """Write every table of the run, then commit the run. A run that is already committed stays as it is.
 
-    Writes are plain overwrites of the run's own folders, so a rerun with
-    the same ``run_id`` replaces a partial attempt. ``fail_after`` names a
-    table after whose write the run stops with an error before committing;
-    it exists to exercise recovery.
+    Tables are written in their order. One given as a function is made when its turn
+    comes, so it can read those before it at :func:`version_path`.
     """
+    committed = committed_runs(spark, root)
+    if not committed.where(F.col("run_id") == run_id).isEmpty():
+        return
     compression = compression or {}
     for name, df in tables.items():
-        write_table(df, version_path(root, name, run_id), "overwrite", compression.get(name))
-        if fail_after == name:
-            raise RuntimeError(f"run {run_id} stopped after writing {name}")
-    if run_id in {r[0] for r in committed_runs(spark, root).select("run_id").collect()}:
-        return
-    commit = spark.createDataFrame(
-        [(run_id, dt.datetime.now(), sorted(tables))], COMMIT_SCHEMA
-    ).coalesce(1)
-    write_table(commit, f"{root.rstrip('/')}/_commits", "append")
+        write_table(df() if callable(df) else df, version_path(root, name, run_id), "overwrite", compression.get(name))
+    number = committed.agg(F.coalesce(F.max("number"), F.lit(0))).first()[0] + 1
+    commit = spark.createDataFrame([(run_id, number, dt.datetime.now(), sorted(tables))], COMMIT_SCHEMA)
+    write_table(commit.coalesce(1), f"{root.rstrip('/')}/_commits", "append")
 
 
 def read_published(spark: SparkSession, root: str, table: str) -> DataFrame:
@@ -159,11 +159,6 @@ def read_published(spark: SparkSession, root: str, table: str) -> DataFrame:
     return spark.read.parquet(version_path(root, table, run_id))
 
 
-def summary_table_properties() -> dict[str, str]:
-    """Declared properties of the published summary table."""
-    return dict(SUMMARY_TABLE_PROPERTIES)
-
-
 def create_table(
     spark: SparkSession,
     contract,

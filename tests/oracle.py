@@ -28,18 +28,15 @@ def duck(sql: str, data_dir: str):
 
 
 def _norm(v):
+    """A tagged value: only floats ("f") are compared with a tolerance, ids, counts and money exactly."""
     if v is None:
         return None
-    if isinstance(v, decimal.Decimal):
-        return ("n", float(v))
-    if isinstance(v, float):
-        if math.isnan(v):
-            return ("nan",)
-        return ("n", v)
     if isinstance(v, bool):
         return ("b", v)
-    if isinstance(v, int):
-        return ("n", float(v))
+    if isinstance(v, (int, decimal.Decimal)):
+        return ("n", decimal.Decimal(v))
+    if isinstance(v, float):
+        return ("nan",) if math.isnan(v) else ("f", v)
     if isinstance(v, (datetime.datetime, datetime.date)):
         return ("t", v.isoformat())
     if isinstance(v, (list, tuple)):
@@ -58,8 +55,11 @@ def normalise(rows):
 def _close(a, b, rel):
     if a == b:
         return True
-    if a[0] == "n" and b[0] == "n":
-        return abs(a[1] - b[1]) <= rel * max(1.0, abs(a[1]), abs(b[1]))
+    if a is None or b is None:
+        return False
+    if "f" in (a[0], b[0]) and {a[0], b[0]} <= {"f", "n"}:
+        x, y = float(a[1]), float(b[1])
+        return abs(x - y) <= rel * max(1.0, abs(x), abs(y))
     if a[0] == "l" and b[0] == "l" and len(a[1]) == len(b[1]):
         return all(_close(x, y, rel) for x, y in zip(a[1], b[1]))
     return False

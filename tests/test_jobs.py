@@ -46,18 +46,46 @@ def test_job_v1_refuses_to_change_the_summary_schema(spark, scratch_dir):
     assert T.latest_run(spark, scratch_dir) == "a"
 
 
+def stop():
+    raise RuntimeError("stopped after the extract")
+
+
 def test_stopped_run_leaves_previous_pair_and_rerun_completes(spark, scratch_dir):
     sources = read_sources(spark, ODD, J.V2_SOURCES)
     first = J.regulatory_job_v1(spark, sources, scratch_dir, run_id="first").collect()
+    reports = J.v2_reports(spark, sources, scratch_dir, "second")
     with pytest.raises(RuntimeError):
-        J.regulatory_job_v2(spark, sources, scratch_dir, run_id="second", stop_after=AML_TABLE)
+        J.publish_reports(spark, scratch_dir, reports | {J.EXACT_SUMMARY: stop}, "second")
     assert T.latest_run(spark, scratch_dir) == "first"
-    seen = J.describe_published({n: T.read_published(spark, scratch_dir, n) for n in (AML_TABLE, SUMMARY_TABLE)})
-    assert sorted(seen.collect()) == sorted(first)
-    J.regulatory_job_v2(spark, sources, scratch_dir, run_id="second")
-    again = J.regulatory_job_v2(spark, sources, scratch_dir, run_id="second")
-    assert_same(again, J.PUBLISHED_BY_V2_SQL, ODD)
-    assert T.committed_runs(spark, scratch_dir).count() == 2
+    assert sorted(J.describe_published(spark, scratch_dir).collect()) == sorted(first)
+    assert_same(J.regulatory_job_v2(spark, sources, scratch_dir, run_id="second"), J.PUBLISHED_BY_V2_SQL, ODD)
+
+
+def test_rerun_of_a_committed_run_changes_nothing(spark, scratch_dir):
+    sources = read_sources(spark, ODD, J.V2_SOURCES)
+    J.regulatory_job_v2(spark, sources, scratch_dir, run_id="only")
+    fewer = sources | {"bank_txn": sources["bank_txn"].limit(5)}
+    reports = J.v2_reports(spark, fewer, scratch_dir, "only") | {SUMMARY_TABLE: stop}
+    J.publish_reports(spark, scratch_dir, reports, "only")
+    assert_same(J.describe_published(spark, scratch_dir), J.PUBLISHED_BY_V2_SQL, ODD)
+    assert T.committed_runs(spark, scratch_dir).count() == 1
+
+
+def test_reports_under_other_names(spark, scratch_dir):
+    sources = read_sources(spark, ODD, J.V1_SOURCES)
+    out = J.regulatory_job_v1(spark, sources, scratch_dir, targets={AML_TABLE: "extract"})
+    assert {r["table_name"] for r in out.collect()} == {"extract", SUMMARY_TABLE}
+    assert T.read_published(spark, scratch_dir, "extract").count() > 0
+
+
+def test_only_a_missing_table_counts_as_none(spark, scratch_dir):
+    assert not T.table_exists(spark, os.path.join(scratch_dir, "none"))
+    broken = os.path.join(scratch_dir, "broken")
+    os.makedirs(broken)
+    with open(os.path.join(broken, "part-0.parquet"), "w") as file:
+        file.write("deliberately not a Parquet file")
+    with pytest.raises(Exception):
+        T.table_exists(spark, broken)
 
 
 def test_guarded_overwrite_refuses_another_schema(spark, scratch_dir):
@@ -107,7 +135,7 @@ def test_incomplete_snapshot_is_not_read(spark, scratch_dir):
         Sn.read_snapshot(spark, scratch_dir, "never")
 
 
-@pytest.mark.parametrize("n,lo,hi", [(1, 0, 10), (4, 5000000000000, 5000000100000), (7, 5000000050000, 5000000050010), (3, 10, 5)])
+@pytest.mark.parametrize("n,lo,hi", [(1, 0, 10), (4, 5000000000000, 5000000100000), (7, 5000000050000, 5000000050010), (3, 10, 5), (5, 5000000000000, 5000000000001)])
 def test_partitioned_scan_is_the_whole_table(spark, n, lo, hi):
     txn = read_source(spark, ODD, "bank_txn")
     got = read_partitioned(txn, "transaction_id", lo, hi, n)
