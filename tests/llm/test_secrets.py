@@ -24,3 +24,17 @@ def test_patterns_inferred_formats_and_masks(spark):
     assert masked[60] == 'é ***" and ***'
     assert masked[0] == "words before *** and after"
     assert masked[63] == texts[63]
+
+
+def test_a_known_format_without_its_keyword(spark):
+    rng = random.Random(8)
+
+    def made_up():
+        return "tk-" + "".join(rng.choices(string.ascii_lowercase + string.digits, k=20)) + "7x"
+
+    texts = [f"some words and token={made_up()} then more ordinary words of the text" for _ in range(80)]
+    bare = made_up()
+    texts += [f"it was {bare} all along", "version-2-of-the-ordinary-words", "isn't section12ofthelongdocument a word"]
+    found = by_id(find_secrets(spark, documents(spark, texts)), "spans")
+    assert [tuple(s) for s in found[80][0]] == [(7, 7 + len(bare), "inferred")]
+    assert found[81] == found[82] == ([],)
