@@ -79,10 +79,6 @@ def _parts(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch,
                 start, held = end, []
 
 
-def _binary(*arrays: np.ndarray) -> list[bytes]:
-    return [a.tobytes() for a in arrays]
-
-
 def _joined(column: pa.Array, kind: type) -> tuple[np.ndarray, np.ndarray]:
     """All numbers of a column of binaries, and how many each row has."""
     rows = [np.frombuffer(x, kind) for x in column.to_pylist()]
