@@ -145,17 +145,7 @@ REFERENCES: dict[tuple[str, str], tuple[str, str]] = {
 AML_TABLE = "AML_CUSTOMER_TRANSACTIONS"
 SUMMARY_TABLE = "BRANCH_SUMMARY_REPORT"
 
-AML_COLUMNS = (
-    "CUSTOMER_ID",
-    "NAME",
-    "ACCOUNT_ID",
-    "TRANSACTION_ID",
-    "AMOUNT",
-    "TRANSACTION_TYPE",
-    "TRANSACTION_DATE",
-)
 SUMMARY_V1_COLUMNS = ("BRANCH_ID", "BRANCH_NAME", "TOTAL_TRANSACTIONS", "TOTAL_AMOUNT")
-SUMMARY_V2_COLUMNS = SUMMARY_V1_COLUMNS + ("REGION", "LAST_AUDIT_DATE")
 
 # Declared types of the published branch summary.
 SUMMARY_TARGET_SCHEMA = T.StructType(

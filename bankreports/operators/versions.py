@@ -48,15 +48,6 @@ def current_versions(txn: DataFrame) -> DataFrame:
     return _pick(txn, latest=True)
 
 
-def first_deliveries(txn: DataFrame) -> DataFrame:
-    """One row per transaction id: its first delivery.
-
-    The first delivery has the smallest ``loaded_at``; among rows tied there
-    it is the one *greatest* by amount, type, date, description and account.
-    """
-    return _pick(txn, latest=False)
-
-
 # --------------------------------------------------------------------------
 # Branch details change feed
 # --------------------------------------------------------------------------

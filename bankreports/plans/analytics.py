@@ -20,7 +20,6 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from bankreports.contracts import MONEY_TOTAL
 from bankreports.functions import exact_sum, is_active, month_text, norm_type, strip_blanks, total
@@ -626,12 +625,6 @@ def branches_without_activity(branch: DataFrame, account: DataFrame, txn: DataFr
     )
 
 
-# Row type of a transaction's chosen withdrawal match, for readers of rapid_in_out.
-MATCH_TYPE = T.StructType(
-    [T.StructField("id", T.LongType()), T.StructField("amt", T.DecimalType(15, 2))]
-)
-
-
 # --------------------------------------------------------------------------
 # Review sampling
 # --------------------------------------------------------------------------
