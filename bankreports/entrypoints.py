@@ -216,7 +216,10 @@ def source_validation(spark: SparkSession, location: str) -> DataFrame:
 
 
 def branch_ops_merge(spark: SparkSession, location: str) -> DataFrame:
-    return V.merge_change_feed(*_src(spark, location, "branch_ops", "branch_ops_feed"))
+    """Write the details table with the change feed merged into it; return it as written."""
+    out = T.run_folder(spark, "branch_ops_merge")
+    T.write_table(V.merge_change_feed(*_src(spark, location, "branch_ops", "branch_ops_feed")), f"{out}/branch_ops")
+    return spark.read.parquet(f"{out}/branch_ops")
 
 
 def branch_ops_history(spark: SparkSession, location: str) -> DataFrame:

@@ -29,6 +29,7 @@ from itertools import count
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bankreports.operators.joins import join_grouped
 from bankreports.sources import tables as T
 
 
@@ -42,7 +43,7 @@ def key_edges(holdings: DataFrame, node: str, key: str) -> DataFrame:
     )
     smallest = h.groupBy("k").agg(F.min("n").alias("root"))
     return (
-        h.join(smallest, "k")
+        join_grouped(h, smallest, "k")
         .where(F.col("n") != F.col("root"))
         .select(F.col("n").alias("u"), F.col("root").alias("v"))
         .distinct()

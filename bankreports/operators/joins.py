@@ -1,8 +1,10 @@
-"""Per-account totals, taken before transactions meet accounts.
+"""Joins of transactions with what is known per account, safe for hot accounts.
 
 Transactions are summed per account wherever a report only needs totals. The join is
 then account-sized, and a clearing account holding a large share of all rows becomes
 a single row after the map-side partial aggregation, so it cannot skew a join task.
+Where every transaction needs values of its account, :func:`join_grouped` lets Spark
+split the account's rows over tasks.
 Whether a join broadcasts a side is left to Spark, which knows its measured size.
 """
 
@@ -24,3 +26,14 @@ def per_account_totals(txn: DataFrame, *keys: str) -> DataFrame:
         .groupBy("account_id", *keys)
         .agg(F.count(F.lit(1)).alias("n_rows"), F.sum("amount").alias("amount"))
     )
+
+
+def join_grouped(rows: DataFrame, grouped: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join ``grouped``, which has one row per ``key``, to many rows of each key.
+
+    Adaptive execution splits the partition of a hot key only if both sides are shuffled
+    for this join. A side grouped by the same key would not be, so the join has a second
+    column that follows from the key. ``grouped`` is then shuffled once more, at one row a key.
+    """
+    follows = F.hash(key).alias("_follows")
+    return rows.select("*", follows).join(grouped.select("*", follows), [key, "_follows"], how).drop("_follows")

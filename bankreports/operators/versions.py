@@ -1,4 +1,4 @@
-"""Current and first versions of re-delivered records.
+"""Current versions of re-delivered records.
 
 Transactions can be delivered more than once: exact re-deliveries and
 corrected versions share a transaction id. The *current* version of an id is
@@ -6,8 +6,8 @@ its row with the greatest ``loaded_at``; ties go to the greatest amount, then
 type, date, description and account, NULL lowest. After those tie-breakers,
 still-tied rows are identical, so the result is deterministic.
 
-Both operators are a single ``groupBy(transaction_id)`` with a ``max``/``min``
-of a struct whose field order is the tie-break order. Spark compares structs
+That is a single ``groupBy(transaction_id)`` with a ``max`` of a struct whose
+field order is the tie-break order. Spark compares structs
 field by field with NULL lowest, which is exactly the rule above, and the
 partial aggregation collapses re-deliveries before the shuffle. No window sort
 over the whole table is needed.
@@ -24,30 +24,14 @@ from bankreports.contracts import TRANSACTION
 TIE_BREAK = ("amount", "transaction_type", "transaction_date", "description", "account_id")
 
 
-def _micros(c: str) -> Column:
-    """Microseconds since the epoch of a timestamp without time zone."""
-    return F.expr(f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01 00:00:00', {c})")
-
-
-def _pick(txn: DataFrame, latest: bool) -> DataFrame:
-    rest = [F.col(c) for c in TIE_BREAK]
-    if latest:
-        order = F.struct(F.col("loaded_at"), *rest)
-    else:
-        # Smallest loaded_at first, then greatest by the tie-break columns:
-        # negate the timestamp so that one max() does both.
-        order = F.struct((-_micros("loaded_at")).alias("neg_loaded"), F.col("loaded_at"), *rest)
-    picked = txn.groupBy("transaction_id").agg(F.max(order).alias("v"))
+def current_versions(txn: DataFrame) -> DataFrame:
+    """One row per transaction id: its latest delivered version, columns unchanged."""
+    picked = txn.groupBy("transaction_id").agg(F.max(F.struct("loaded_at", *TIE_BREAK)).alias("v"))
     return picked.select("transaction_id", *[F.col(f"v.{c}").alias(c) for c in ("loaded_at",) + TIE_BREAK]).select(
         *TRANSACTION.columns
     )
 
 
-def current_versions(txn: DataFrame) -> DataFrame:
-    """One row per transaction id: its latest delivered version, columns unchanged."""
-    return _pick(txn, latest=True)
-
-
 # --------------------------------------------------------------------------
 # Branch details change feed
 # --------------------------------------------------------------------------

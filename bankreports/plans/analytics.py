@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from bankreports.contracts import MONEY_TOTAL
 from bankreports.functions import exact_sum, is_active, month_text, norm_type, strip_blanks, total
+from bankreports.operators.joins import join_grouped
 from bankreports.operators.versions import current_versions
 from bankreports.plans.reports import account_branch_totals
 
@@ -239,8 +240,7 @@ def amount_outliers(txn: DataFrame, min_txn: int = 10, sigmas: int = 3) -> DataF
     """Current transactions more than ``sigmas`` population deviations above the account mean.
 
     Account statistics are one aggregate per account, joined back to the
-    transactions; a hot account is one statistics row, so the join is split by
-    adaptive skew handling rather than windowed in a single task.
+    transactions, where Spark can split a hot account over tasks.
     """
     cur = current_versions(txn).where(F.col("account_id").isNotNull() & F.col("amount").isNotNull())
     stats = (
@@ -252,7 +252,7 @@ def amount_outliers(txn: DataFrame, min_txn: int = 10, sigmas: int = 3) -> DataF
         )
         .where((F.col("n") >= min_txn) & (F.col("sd") > 0))
     )
-    joined = cur.select("transaction_id", "account_id", "amount").join(stats, "account_id", "inner")
+    joined = join_grouped(cur.select("transaction_id", "account_id", "amount"), stats, "account_id")
     amt = F.col("amount").cast("double")
     return joined.where(amt > F.col("account_mean") + F.lit(sigmas) * F.col("sd")).select(
         "transaction_id",
@@ -648,7 +648,7 @@ def review_sample_per_branch(txn: DataFrame, account: DataFrame, k: int = REVIEW
         .groupBy("account_id")
         .agg(F.min("branch_id").alias("branch_id"))
     )
-    eligible = current_versions(txn).join(owner, "account_id")
+    eligible = join_grouped(current_versions(txn), owner, "account_id")
     key = F.xxhash64(F.concat_ws(":", F.lit(str(seed)), F.col("transaction_id").cast("string")))
     w = Window.partitionBy("branch_id").orderBy(key, F.col("transaction_id"))
     return (

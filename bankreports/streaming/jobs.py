@@ -243,7 +243,7 @@ def start_large_txn_alerts(txn_stream: DataFrame, root: str, checkpoint: str) ->
     the batch writes them into its own folder of the log.
     """
     order = F.struct(
-        (-F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01 00:00:00', loaded_at)")).alias("neg_loaded"),
+        F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00' - loaded_at").alias("earliness"),
         *[F.col(c) for c in ("loaded_at",) + V.TIE_BREAK],
     )
     firsts = txn_stream.groupBy("transaction_id").agg(F.max(order).alias("v"))
@@ -251,16 +251,31 @@ def start_large_txn_alerts(txn_stream: DataFrame, root: str, checkpoint: str) ->
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(
             "transaction_id", *[F.col(f"v.{c}").alias(c) for c in ("loaded_at",) + V.TIE_BREAK]
-        ).withColumn("log_batch", F.lit(batch_id))
+        )
         T.write_table(rows, _batch_folder(f"{root}/first_deliveries", batch_id))
 
     return _start(firsts, checkpoint, write, mode="update")
 
 
+def _published(spark: SparkSession, root: str, table: str, rows: DataFrame, log: DataFrame) -> DataFrame:
+    """Publish ``rows``, made from a log of batches, unless that was done since the last batch; return the table."""
+    T.publish(spark, root, {table: rows}, f"{log.agg(F.max('batch_id')).first()[0]:012d}")
+    return T.read_published(spark, root, table)
+
+
+ALERTS = "large_txn_alerts"
+
+
 def large_txn_alerts(spark: SparkSession, root: str, account: DataFrame, threshold: str = ALERT_THRESHOLD) -> DataFrame:
-    """One alert per id whose (final) first delivery reaches ``threshold``, with the owning customer."""
+    """The alert table, brought up to the last batch.
+
+    It has one alert per id whose first delivery reaches ``threshold``, with the owning
+    customer at the time of writing. A first delivery can still change when an earlier one
+    arrives late, so the table is published anew after more batches, not appended to.
+    Each threshold has a table of its own.
+    """
     log = spark.read.parquet(f"{root}/first_deliveries")
-    latest = Window.partitionBy("transaction_id").orderBy(F.col("log_batch").desc())
+    latest = Window.partitionBy("transaction_id").orderBy(F.col("batch_id").desc())
     firsts = log.withColumn("rk", F.row_number().over(latest)).where("rk = 1")
     alerts = firsts.where(F.col("amount") >= F.lit(threshold).cast("decimal(15,2)"))
     owners = (
@@ -268,9 +283,10 @@ def large_txn_alerts(spark: SparkSession, root: str, account: DataFrame, thresho
         .groupBy("account_id")
         .agg(F.min("customer_id").alias("customer_id"))
     )
-    return alerts.join(owners, "account_id", "left").select(
+    rows = alerts.join(owners, "account_id", "left").select(
         "transaction_id", "account_id", "customer_id", "amount", "transaction_date", "loaded_at"
     )
+    return _published(spark, f"{root}/over-{threshold}", ALERTS, rows, log)
 
 
 # --------------------------------------------------------------------------
@@ -371,32 +387,34 @@ def streamed_branch_summary(spark: SparkSession, root: str, details: DataFrame,
 # --------------------------------------------------------------------------
 
 LATEST_CHANGES = "latest_changes"
+DETAILS = "branch_ops"
 
 
-def start_ops_feed_apply(feed_stream_df: DataFrame, root: str, checkpoint: str) -> StreamingQuery:
-    """Keep the winning change record per branch; the details table is derived from it."""
+def start_ops_feed_apply(feed_stream_df: DataFrame, details: DataFrame, root: str, checkpoint: str) -> StreamingQuery:
+    """Merge each batch into the details table, which starts as ``details``.
+
+    The winning change record of each branch is kept beside it, so that out-of-date and
+    repeated records change nothing.
+    """
 
     def update(spark, batch, prev):
         rows = batch.select(*BRANCH_OPS_FEED.columns)
         if prev:
             rows = prev[LATEST_CHANGES].select(*BRANCH_OPS_FEED.columns).unionByName(rows)
-        return {LATEST_CHANGES: V.latest_changes(rows).select(*BRANCH_OPS_FEED.columns)}
+        latest = V.latest_changes(rows).select(*BRANCH_OPS_FEED.columns)
+        return {LATEST_CHANGES: latest, DETAILS: V.merge_change_feed(details, latest)}
 
     return _start(feed_stream_df, checkpoint, _versioned(root, update))
 
 
-def applied_details(spark: SparkSession, root: str, details: DataFrame) -> DataFrame:
-    """Starting details with the newest committed winning records applied."""
-    return V.merge_change_feed(details, read_state(spark, root, LATEST_CHANGES))
-
-
 # --------------------------------------------------------------------------
 # Load monitor per arrival hour
 # --------------------------------------------------------------------------
 
 
 def _hour(c: str) -> F.Column:
-    return F.date_trunc("hour", F.col(c)).cast("timestamp_ntz")
+    """Start of the clock hour. ``date_trunc`` would go through the session's time zone, where hours can be missing."""
+    return F.expr(f"{c} - make_dt_interval(0, 0, minute({c}), extract(SECOND FROM {c}))")
 
 
 def hourly_id_counts(txn: DataFrame) -> DataFrame:
@@ -440,7 +458,10 @@ def start_load_monitor(txn_stream: DataFrame, root: str, checkpoint: str) -> Str
     return _start(txn_stream, checkpoint, write)
 
 
+MONITOR = "load_monitor"
+
+
 def monitor_table(spark: SparkSession, root: str) -> DataFrame:
-    return load_monitor(
-        spark.read.parquet(f"{root}/hourly").select("hour_start", "transaction_id", "n", "amount", "n_null")
-    )
+    """The monitor table, brought up to the last batch. Late rows can still change an hour, so it is published anew."""
+    log = spark.read.parquet(f"{root}/hourly")
+    return _published(spark, root, MONITOR, load_monitor(log.drop("batch_id")), log)
