@@ -1,17 +1,17 @@
 """Log probabilities of texts under a hierarchical Pitman-Yor model of words.
 
 Each word is a dish, and each context a restaurant whose customers are the words that
-followed it. A context is the word before, if that is one of the most common words, else
-the last byte of the word before. All contexts share one parent restaurant, whose parent
-gives every word the same chance. Gibbs sweeps seat each dish's customers anew, given all
-other seats; probabilities are averages over the sweeps.
+followed it. Every word is a context, and so is the start of a text. All contexts share one
+parent restaurant, whose parent gives every word the same chance. Gibbs sweeps seat each
+dish's customers anew, given all other seats; probabilities are averages over the sweeps.
 
 Given how many tables each restaurant has, the seats of different words do not depend on
-each other. So words are dealt out to buckets, and a bucket seats its own words with
-nothing but those totals (one number for each context). The most common words would
-overload their buckets. There are at most ``COMMON`` of them: their counts are summed over
-all tasks, and their probabilities sent to where the texts are. All other tokens travel to
-their word's bucket, which counts, seats and scores them and returns sums for each text.
+each other. So pairs of a word and the word before are dealt out to buckets by word, and a
+bucket seats its own words with nothing but the totals of the contexts that it holds. Those
+are summed by context and sent to each bucket that needs them. The most common words would
+overload their buckets: their pairs are spread over all buckets, and what the parent
+restaurant has of them is summed over all. Each part of the texts asks for each of its
+distinct pairs once, so a common pair does not fill a bucket either.
 """
 
 from __future__ import annotations
@@ -31,10 +31,8 @@ from bankreports.llm import words as W
 from bankreports.llm.grouped import whole_groups
 from bankreports.sources.tables import run_folder, write_table
 
-#: Most common words: contexts of their own, and scored without a shuffle.
+#: Most common words, whose pairs are spread over all buckets.
 COMMON = 1000
-#: Contexts: common words, last bytes of all others, and (for code 256) the start of a text.
-CONTEXTS = COMMON + 257
 #: Discount and strength of all restaurants.
 DISCOUNT, STRENGTH = 0.75, 1.0
 #: Sweeps over all seats, and those of them that are left out of the averages.
@@ -49,20 +47,18 @@ END = np.uint64(1)
 
 @dataclass
 class Tokens:
-    """Words of some texts, each text with an end token: word codes, texts, and the word before as code and last byte."""
+    """Words of some texts, each text with an end token: word codes, texts, and the word before (the end token at a text's start)."""
 
     word: np.ndarray
     text: np.ndarray
     before: np.ndarray
-    ending: np.ndarray
 
 
 def _tokens(block: W.Block) -> Tokens:
     w = W.words(block, W.FOLDED)
     word = np.insert(w.code, w.first[1:], END)
-    last = np.insert(W.FOLDED.folded[block.data[w.end - 1]].astype(np.uint16), w.first[1:], 256)
     text = np.repeat(np.arange(len(block)), np.diff(w.first) + 1)
-    return Tokens(word, text, np.append(END, word[:-1]), np.append(np.uint16(256), last[:-1]))
+    return Tokens(word, text, np.append(END, word[:-1]))
 
 
 def _parts(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Tokens]]:
@@ -79,9 +75,19 @@ def _parts(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch,
                 start, held = end, []
 
 
+def _packed(numbers: np.ndarray) -> bytes:
+    """Compressed numbers after their size; codes of words barely shrink under Spark's own compression."""
+    return numbers.nbytes.to_bytes(8, "little") + pa.compress(numbers.tobytes(), "zstd", asbytes=True)
+
+
+def _cut(numbers: np.ndarray, first: np.ndarray) -> pa.Array:
+    """A binary for each run of the numbers; runs begin at ``first``."""
+    return pa.array(map(_packed, np.split(numbers, first[1:])), pa.binary())
+
+
 def _joined(column: pa.Array, kind: type) -> tuple[np.ndarray, np.ndarray]:
-    """All numbers of a column of binaries, and how many each row has."""
-    rows = [np.frombuffer(x, kind) for x in column.to_pylist()]
+    """All numbers of a column of such binaries, and how many each row has."""
+    rows = [np.frombuffer(pa.decompress(x[8:], int.from_bytes(x[:8], "little"), "zstd", asbytes=True), kind) for x in column.to_pylist()]
     return np.concatenate(rows), np.array([len(x) for x in rows])
 
 
@@ -105,9 +111,9 @@ class Vocabulary:
         at = np.minimum(np.searchsorted(self.common, code), len(self.common) - 1)
         return at, self.common[at] == code
 
-    def contexts(self, t: Tokens) -> np.ndarray:
-        at, common = self.place(t.before)
-        return np.where(common, at, COMMON + t.ending).astype(np.uint16)
+    def spread(self, word: np.ndarray, before: np.ndarray) -> np.ndarray:
+        """What deals pairs out to buckets: the word, for common words the pair."""
+        return np.where(self.place(word)[1], W.mix(word + W.mix(before)), word)
 
     def base_score(self, count: np.ndarray) -> np.ndarray:
         return np.log10((count + SMOOTHING) / (self.tokens + SMOOTHING * (self.distinct + 1)))
@@ -132,7 +138,7 @@ def _vocabulary(spark: SparkSession, texts: DataFrame) -> Vocabulary:
 
 @dataclass
 class Totals:
-    """Customers and tables of each context's restaurant; the last entry is their parent's."""
+    """Customers and tables of some contexts' restaurants; the last entry is their parent's."""
 
     customers: np.ndarray
     tables: np.ndarray
@@ -156,10 +162,11 @@ def _tables(customers: np.ndarray, new: np.ndarray, rng: np.random.Generator) ->
     return tables
 
 
-def seat(word: np.ndarray, context: np.ndarray, n: np.ndarray, totals: Totals, distinct: int, seed: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def seat(word: np.ndarray, context: np.ndarray, n: np.ndarray, totals: Totals, distinct: int, seed: int, spread: np.ndarray | int = 0) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Gibbs sweeps over the seats of some words, given all restaurants' totals.
 
     ``word`` numbers the words from 0; there are ``n`` customers for each (word, context).
+    ``spread`` has each word's customers in the parent restaurant if other buckets hold some of its pairs, else 0.
     Returns each pair's mean probability, its tables, and each word's tables in the parent restaurant.
     """
     rng = np.random.default_rng(seed)
@@ -168,12 +175,12 @@ def seat(word: np.ndarray, context: np.ndarray, n: np.ndarray, totals: Totals, d
     tables, mean = np.minimum(n, 1), np.zeros(len(n))
     above = np.zeros(0, np.int64)
     for sweep in range(SWEEPS):
-        sent = np.bincount(word, tables).astype(np.int64)
+        sent = np.where(spread, spread, np.bincount(word, tables).astype(np.int64))
         above = _tables(sent, np.full(len(sent), everywhere), rng)
         others = np.maximum(sent[word] - tables - DISCOUNT * above[word], 0) + everywhere
         tables = _tables(n, new[context] * others / (STRENGTH + totals.customers[-1]), rng)
         if sweep >= UNUSED:
-            sent = np.bincount(word, tables)
+            sent = np.where(spread, spread, np.bincount(word, tables))
             parent = (np.maximum(sent - DISCOUNT * above, 0) + everywhere) / (STRENGTH + totals.customers[-1])
             mean += (n - DISCOUNT * tables + new[context] * parent[word]) / (STRENGTH + totals.customers[context])
     return mean / (SWEEPS - UNUSED), tables, above
@@ -191,173 +198,180 @@ def _pairs(code: np.ndarray, context: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return order, start, np.cumsum(new_word)[start] - 1
 
 
-def _customers(vocabulary: Callable[[], Vocabulary]) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Counts of (word, context) for each bucket. Common words are dealt out by pair, all others by word."""
+_TEXTS = "array<struct<id: {}, held_out: boolean, n_tokens: long>>"
+_DEALT = "part long, bucket long, texts {}, word binary, before binary, n binary, place binary, length binary"
+_TOTALS = "home long, bucket long, customers binary, tables binary"
+
+
+def _dealt(vocabulary: Callable[[], Vocabulary]) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """For each part of the texts its distinct pairs for each bucket, and a row with its texts.
+
+    ``n`` counts the pair's tokens to learn from. In the order of all the part's pairs, the row with the
+    texts has each pair's number of tokens (``length``) and each token's text (``place``).
+    """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         v = vocabulary()
-        for rows, t in _parts(batches):
-            context = v.contexts(t)
-            order, start, _ = _pairs(t.word, context)
-            n = np.diff(np.append(start, len(order))).astype(np.uint32)
-            word, context = t.word[order[start]], context[order[start]]
-            _, common = v.place(word)
-            spread = np.where(common, W.mix(word + context), word)
-            order = np.argsort(spread)
-            bucket, first = np.unique(spread[order] // v.bucket_width, return_index=True)
-            cuts = [np.split(x[order], first[1:]) for x in (word, context, n)]
-            columns = [pa.array(map(np.ndarray.tobytes, c), pa.binary()) for c in cuts]
-            yield pa.RecordBatch.from_arrays([pa.array(bucket.astype(np.int64)), *columns], ["bucket", "word", "context", "n"])
+        task = TaskContext.get().partitionId() << 32
+        for number, (rows, t) in enumerate(_parts(batches)):
+            learn = rows["learn"].to_numpy(zero_copy_only=False)
+            order, start, _ = _pairs(t.word, t.before)
+            n = np.add.reduceat(learn[t.text[order]], start, dtype=np.uint32)
+            word, before = t.word[order[start]], t.before[order[start]]
+            bucket = v.spread(word, before) // v.bucket_width
+            by_bucket = np.argsort(bucket, kind="stable")
+            bucket, first = np.unique(bucket[by_bucket], return_index=True)
+            length = np.diff(np.append(start, len(order)))
+            rank = np.empty(len(start), np.int64)
+            rank[by_bucket] = np.arange(len(start))
+            place = t.text[order[np.argsort(np.repeat(rank, length), kind="stable")]]
+            texts = pa.StructArray.from_arrays([rows["id"], pa.array(~learn), pa.array(np.bincount(t.text, minlength=rows.num_rows))], ["id", "held_out", "n_tokens"])
+            some = len(bucket)
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(np.full(some + 1, task + number)),
+                    pa.array(np.append(bucket.astype(np.int64), -1 - task - number)),
+                    pa.ListArray.from_arrays(pa.array([0] * (some + 1) + [len(texts)], pa.int32()), texts),
+                    *(pa.concat_arrays([_cut(x[by_bucket], first), pa.nulls(1, pa.binary())]) for x in (word, before, n)),
+                    *(pa.array([None] * some + [_packed(x.astype(np.uint32))], pa.binary()) for x in (place, length[by_bucket])),
+                ],
+                ["part", "bucket", "texts", "word", "before", "n", "place", "length"],
+            )
 
     return run
 
 
-def _restaurants(vocabulary: Callable[[], Vocabulary], totals: Totals | None) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Customers and tables of each context from the bucket's words; for common words each pair's customers.
+@dataclass
+class Bucket:
+    """Distinct pairs of a bucket, ordered by word: words (numbered from 0, and as codes), words before, customers.
 
-    A common pair is numbered by word and context; other rows have a context's number below zero.
-    Without ``totals`` each dish has one table.
+    ``order`` and ``start`` lead from the rows' pairs to the distinct ones; ``held`` has the rows' lengths.
+    """
+
+    word: np.ndarray
+    code: np.ndarray
+    before: np.ndarray
+    n: np.ndarray
+    order: np.ndarray
+    start: np.ndarray
+    held: np.ndarray
+
+
+def _bucket(rows: pa.RecordBatch) -> Bucket:
+    (code, held), (before, _), (n, _) = (_joined(rows[c], k) for c, k in (("word", np.uint64), ("before", np.uint64), ("n", np.uint32)))
+    order, start, word = _pairs(code, before)
+    first = order[start]
+    return Bucket(word, code[first], before[first], np.add.reduceat(n[order].astype(np.int64), start), order, start, held)
+
+
+def _restaurants(vocabulary: Callable[[], Vocabulary]) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Customers and tables of each context from the bucket's pairs, with one table a dish.
+
+    Contexts are dealt out to homes, where they are summed. ``parent`` has the parent restaurant's
+    customers of each common word, then all its customers and all its tables of other words.
     """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         v = vocabulary()
         for batch, first in whole_groups(batches, ["bucket"]):
             for a, b in zip(first[:-1], first[1:]):
-                own = batch.slice(a, b - a)
-                (code, _), (context, _), (n, _) = (_joined(own[c], k) for c, k in (("word", np.uint64), ("context", np.uint16), ("n", np.uint32)))
-                order, start, _ = _pairs(code, context)
-                n = np.add.reduceat(n[order].astype(np.int64), start)
-                code, context = code[order[start]], context[order[start]].astype(np.int64)
-                place, common = v.place(code)
-                rare = ~common
-                word = np.unique(code[rare], return_inverse=True)[1]
-                tables, above = np.ones(len(word), np.int64), np.ones(word.max(initial=-1) + 1, np.int64)
-                if totals is not None:
-                    _, tables, above = seat(word, context[rare], n[rare], totals, v.distinct, int(own["bucket"][0].as_py()))
-                seen = np.arange(CONTEXTS + 1)
-                customers = np.append(np.bincount(context[rare], n[rare], CONTEXTS), tables.sum()).astype(np.int64)
-                tables = np.append(np.bincount(context[rare], tables, CONTEXTS), above.sum()).astype(np.int64)
-                key = np.concatenate((place[common] * CONTEXTS + context[common], -1 - seen))
+                own = _bucket(batch.slice(a, b - a))
+                tables = np.minimum(own.n, 1)
+                place, common = v.place(own.code)
+                others = len(np.unique(own.word[~common & (own.n > 0)]))
+                parent = np.append(np.bincount(place[common], tables[common], COMMON), (tables.sum(), others)).astype(np.int64)
+                context, at = np.unique(own.before, return_inverse=True)
+                sums = [np.bincount(at, x).astype(np.int64) for x in (own.n, tables)]
+                home, cut = np.unique(context // v.bucket_width, return_index=True)
+                columns = [_cut(x, cut) for x in (context, *sums)]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(key), pa.array(np.concatenate((n[common], customers))), pa.array(np.concatenate((n[common], tables)))], ["key", "customers", "tables"]
+                    [pa.array(home.astype(np.int64)), pa.array(np.full(len(home), batch["bucket"][a].as_py())), *columns[1:], columns[0], pa.array([parent.tolist()] + [None] * (len(home) - 1), pa.list_(pa.int64()))],
+                    ["home", "bucket", "customers", "tables", "before", "parent"],
                 )
 
     return run
 
 
-def _learned(spark: SparkSession, texts: DataFrame, v: Vocabulary, vocabulary: Callable[[], Vocabulary]) -> tuple[Totals, np.ndarray]:
-    """Totals of all restaurants, and each common word's log10 probability in each context."""
-    counted = texts.where("learn").mapInArrow(_customers(vocabulary), "bucket long, word binary, context binary, n binary")
-    path = run_folder(spark, "language_model", uuid.uuid4().hex)
-    write_table(counted.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_restaurants(vocabulary, None), "key long, customers long, tables long"), path)
-    sums = spark.read.parquet(path).groupBy("key").agg(F.sum("customers").alias("customers"), F.sum("tables").alias("tables"))
-    found = sums.toArrow()  # at most (COMMON + 1) * CONTEXTS rows
-    key, customers, tables = (found[c].to_numpy() for c in ("key", "customers", "tables"))
-    n = np.zeros(COMMON * CONTEXTS, np.int64)
-    n[key[key >= 0]] = customers[key >= 0]
-    rare = Totals(np.zeros(CONTEXTS + 1), np.zeros(CONTEXTS + 1))
-    rare.customers[-1 - key[key < 0]] = customers[key < 0]
-    rare.tables[-1 - key[key < 0]] = tables[key < 0]
-
-    word, context = np.divmod(np.arange(len(n)), CONTEXTS)
-
-    def together(tables: np.ndarray, above: np.ndarray) -> Totals:
-        return Totals(
-            rare.customers + np.append(np.bincount(context, n), tables.sum()), rare.tables + np.append(np.bincount(context, tables), above.sum())
-        )
-
-    totals = together(np.minimum(n, 1), np.ones(len(v.common)))
-    for _ in range(2):
-        probability, tables, above = seat(word, context, n, totals, v.distinct, 0)
-        totals = together(tables, above)
-    return totals, np.log10(probability).astype(np.float32)
+def _summed_contexts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows with each context's customers and tables summed over all buckets; the contexts keep their order."""
+    for batch, first in whole_groups(batches, ["home"]):
+        for a, b in zip(first[:-1], first[1:]):
+            own = batch.slice(a, b - a)
+            context, held = _joined(own["before"], np.uint64)
+            at = np.unique(context, return_inverse=True)[1]
+            sums = (np.bincount(at, _joined(own[c], np.int64)[0]).astype(np.int64)[at] for c in ("customers", "tables"))
+            cuts = [_cut(x, np.cumsum(held) - held) for x in sums]
+            yield pa.RecordBatch.from_arrays([own["home"], own["bucket"], *cuts], ["home", "bucket", "customers", "tables"])
 
 
-_TEXTS = "array<struct<id: {}, held_out: boolean, n_tokens: long>>"
+def _learned(spark: SparkSession, dealt: DataFrame, v: Vocabulary, vocabulary: Callable[[], Vocabulary]) -> tuple[DataFrame, np.ndarray, Totals]:
+    """Totals of each bucket's contexts, the parent's customers of each common word, and the parent's totals."""
+    pairs = dealt.where("bucket >= 0").select("bucket", "word", "before", "n")
+    path = run_folder(spark, "language_model", uuid.uuid4().hex)
+    write_table(pairs.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_restaurants(vocabulary), f"{_TOTALS}, before binary, parent array<long>"), path)
+    found = spark.read.parquet(path)
+    sums = found.select(F.posexplode("parent").alias("at", "n")).groupBy("at").agg(F.sum("n").alias("n")).toArrow()  # at most COMMON + 2 rows
+    parent = np.zeros(COMMON + 2, np.int64)
+    parent[sums["at"].to_numpy()] = sums["n"].to_numpy()
+    contexts = found.drop("parent").repartition("home").sortWithinPartitions("home").mapInArrow(_summed_contexts, _TOTALS)
+    return contexts, parent[:COMMON], Totals(parent[-2:-1], parent[-1:] + len(v.common))
 
 
-def _dealt(vocabulary: Callable[[], Vocabulary], common_scores: Callable[[], np.ndarray]) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """A row for each part with its texts and what their common words score, and its other tokens for each bucket."""
+def _scored(vocabulary: Callable[[], Vocabulary], sent: np.ndarray, parent: Totals) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Seat each bucket's words and answer each part with its pairs' scores; rows that hold texts pass through."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        v, scores = vocabulary(), common_scores()
-        task = TaskContext.get().partitionId() << 32
-        for number, (rows, t) in enumerate(_parts(batches)):
-            context = v.contexts(t)
-            place, common = v.place(t.word)
-            at = place[common]
-            own = (np.ones(len(at)), v.base_score(v.counts)[at] if len(at) else np.zeros(0), scores[at * CONTEXTS + context[common]])
-            sums = np.array([np.bincount(t.text[common], x, rows.num_rows) for x in own])
-            texts = pa.StructArray.from_arrays(
-                [rows["id"], pa.array(~rows["learn"].to_numpy(zero_copy_only=False)), pa.array(np.bincount(t.text, minlength=rows.num_rows))], ["id", "held_out", "n_tokens"]
-            )
-            learn = rows["learn"].to_numpy(zero_copy_only=False)[t.text]
-            rest = np.flatnonzero(~common)
-            rest = rest[np.argsort(t.word[rest], kind="stable")]
-            bucket, first = np.unique(t.word[rest] // v.bucket_width, return_index=True)
-            cuts = [np.split(x, first[1:]) if len(bucket) else [] for x in (t.word[rest], context[rest], (2 * t.text[rest] + learn[rest]).astype(np.uint32))]
-            some = len(bucket)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(np.full(some + 1, task + number)),
-                    pa.array(np.append(bucket.astype(np.int64), -1 - task - number)),
-                    pa.ListArray.from_arrays(pa.array([0] * (some + 1) + [len(texts)], pa.int32()), texts),
-                    *(pa.array([*map(np.ndarray.tobytes, c), b""], pa.binary()) for c in cuts),
-                    pa.array([None] * some + [sums.tobytes()], pa.binary()),
-                ],
-                ["part", "bucket", "texts", "word", "context", "place", "sums"],
-            )
+        v = vocabulary()
+        passed = ["part", "bucket", "texts", "place", "length"]
+        for batch, first in whole_groups(batches, ["bucket"]):
+            for a, b in zip(first[:-1], first[1:]):
+                rows = batch.slice(a, b - a)
+                bucket = rows["bucket"][0].as_py()
+                if bucket < 0:
+                    nothing = pa.nulls(len(rows), pa.binary())
+                    yield pa.RecordBatch.from_arrays([*(rows[c] for c in passed), nothing, nothing], [*passed, "count", "score"])
+                    continue
+                asked = rows.filter(rows["word"].is_valid())
+                known = rows.filter(rows["customers"].is_valid())
+                own = _bucket(asked)
+                context = np.unique(own.before, return_inverse=True)[1]  # in the order of the totals, which come by home
+                totals = Totals(*(np.append(_joined(known[c], np.int64)[0], x) for c, x in (("customers", parent.customers), ("tables", parent.tables))))
+                place, common = v.place(own.code)
+                spread = np.zeros(own.word[-1] + 1, np.int64)
+                spread[own.word[common]] = sent[place[common]]
+                probability, *_ = seat(own.word, context, own.n, totals, v.distinct, bucket, spread)
+                count = np.bincount(own.word, own.n)[own.word]
+                count[common] = v.counts[place[common]]
+                length = np.diff(np.append(own.start, len(own.order)))
+                answers = []
+                for x in (count.astype(np.int64), np.log10(probability).astype(np.float32)):
+                    values = np.empty(len(own.order), x.dtype)
+                    values[own.order] = np.repeat(x, length)
+                    answers.append(_cut(values, np.cumsum(own.held) - own.held))
+                yield pa.RecordBatch.from_arrays([*(asked[c] for c in passed), *answers], [*passed, "count", "score"])
 
     return run
 
 
-def _scored(vocabulary: Callable[[], Vocabulary], totals: Totals) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Seat each bucket's words and sum what they score for each text; rows that hold texts pass through."""
+def _summed(vocabulary: Callable[[], Vocabulary]) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Each part's texts with the sums over their tokens. A part's first row holds the texts, the others answers in order."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         v = vocabulary()
-        for batch, first in whole_groups(batches, ["bucket"]):
+        for batch, first in whole_groups(batches, ["part"]):
             for a, b in zip(first[:-1], first[1:]):
-                own = batch.slice(a, b - a)
-                if own["bucket"][0].as_py() < 0:
-                    yield own.select(["part", "texts", "place", "sums"])
-                    continue
-                (code, held), (context, _), (place, _) = (_joined(own[c], k) for c, k in (("word", np.uint64), ("context", np.uint16), ("place", np.uint32)))
-                order, start, word = _pairs(code, context)
-                n = np.add.reduceat((place[order] & 1).astype(np.int64), start)
-                probability, *_ = seat(word, context[order[start]].astype(np.int64), n, totals, v.distinct, own["bucket"][0].as_py())
-                count = np.bincount(word, n)[word]
-                length = np.diff(np.append(start, len(order)))
-                values = np.empty((3, len(order)))
-                for row, x in zip(values, (count > 0, v.base_score(count), np.log10(probability))):
-                    row[order] = np.repeat(x, length)
-                places, sums, at = [], [], 0
-                for k in held:
-                    text, where = np.unique(place[at : at + k] >> 1, return_inverse=True)
-                    places.append(text.astype(np.uint32).tobytes())
-                    sums.append(np.array([np.bincount(where, x) for x in values[:, at : at + k]]).tobytes())
-                    at += k
-                yield pa.RecordBatch.from_arrays([own["part"], own["texts"], pa.array(places, pa.binary()), pa.array(sums, pa.binary())], ["part", "texts", "place", "sums"])
+                texts = batch["texts"][a].values
+                place, length = (_joined(batch[c].slice(a, 1), np.uint32)[0] for c in ("place", "length"))
+                answers = batch.slice(a + 1, b - a - 1)
+                count, score = _joined(answers["count"], np.int64)[0], _joined(answers["score"], np.float32)[0]
+                known, base, score = (np.bincount(place, np.repeat(x, length), len(texts)) for x in (count > 0, v.base_score(count), score))
+                yield pa.RecordBatch.from_arrays(
+                    [*texts.flatten(), pa.array(known.astype(np.int64)), pa.array(base), pa.array(score)], ["id", "held_out", "n_tokens", "n_known", "base_score", "score"]
+                )
 
     return run
 
 
-def _summed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each part's texts with the sums over all buckets."""
-    for batch, first in whole_groups(batches, ["part"]):
-        for a, b in zip(first[:-1], first[1:]):
-            own = batch.slice(a, b - a)
-            texts = own["texts"].flatten()
-            total = np.zeros((3, len(texts)))
-            for place, sums in zip(own["place"].to_pylist(), own["sums"].to_pylist()):
-                sums = np.frombuffer(sums).reshape(3, -1)
-                total[:, np.frombuffer(place, np.uint32) if place else slice(None)] += sums
-            known, base, score = total
-            yield pa.RecordBatch.from_arrays(
-                [*texts.flatten(), pa.array(np.rint(known).astype(np.int64)), pa.array(base), pa.array(score)], ["id", "held_out", "n_tokens", "n_known", "base_score", "score"]
-            )
-
-
 def score_texts(spark: SparkSession, docs: DataFrame, held_out: Column, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Log10 probability of each text under a model of the texts that are not ``held_out``.
 
@@ -372,15 +386,14 @@ def score_texts(spark: SparkSession, docs: DataFrame, held_out: Column, id_colum
     v = _vocabulary(spark, texts)
     sent = spark.sparkContext.broadcast(v)
     vocabulary = lambda: sent.value
-    totals, common = _learned(spark, texts, v, vocabulary)
-    scores = spark.sparkContext.broadcast(common)  # COMMON * CONTEXTS numbers
-
-    kind = _TEXTS.format(docs.schema[id_column].dataType.simpleString())
-    dealt = texts.mapInArrow(_dealt(vocabulary, lambda: scores.value), f"part long, bucket long, texts {kind}, word binary, context binary, place binary, sums binary")
-    by_bucket = dealt.repartition("bucket").sortWithinPartitions("bucket")
-    by_part = by_bucket.mapInArrow(_scored(vocabulary, totals), f"part long, texts {kind}, place binary, sums binary").repartition("part").sortWithinPartitions("part")
     id_type = docs.schema[id_column].dataType.simpleString()
-    found = by_part.mapInArrow(_summed, f"id {id_type}, held_out boolean, n_tokens long, n_known long, base_score double, score double")
+    kind = _TEXTS.format(id_type)
+    dealt = texts.mapInArrow(_dealt(vocabulary), _DEALT.format(kind))
+    contexts, common, parent = _learned(spark, dealt, v, vocabulary)
+    by_bucket = dealt.unionByName(contexts, allowMissingColumns=True).repartition("bucket").sortWithinPartitions("bucket", "home")
+    answered = by_bucket.mapInArrow(_scored(vocabulary, common, parent), f"part long, bucket long, texts {kind}, place binary, length binary, count binary, score binary")
+    by_part = answered.repartition("part").sortWithinPartitions("part", "bucket")
+    found = by_part.mapInArrow(_summed(vocabulary), f"id {id_type}, held_out boolean, n_tokens long, n_known long, base_score double, score double")
     return found.select(F.col("id").alias(id_column), "held_out", "n_tokens", "n_known", F.lit(v.tokens).cast("long").alias("train_tokens"), "base_score", "score")
 
 

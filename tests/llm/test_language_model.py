@@ -40,6 +40,17 @@ def test_scores(spark):
     assert sum(f[5] for f in unseen) > 0.6 * sum(f[4] for f in unseen)  # contexts help on held-out texts
 
 
+def test_every_word_before_tells_what_follows(spark):
+    """Made-up names, more than there are common words and with the same last letter: each is followed by one of two words."""
+    follows = {f"name{i}x": ("left", "right")[i * 7 % 13 % 2] for i in range(3 * M.COMMON)}
+    learned = [f"{name} {word} {name} {word}" for name, word in follows.items()]
+    other = {"left": "right", "right": "left"}
+    asked = [f"{name} {w}" for name, word in list(follows.items())[-200:] for w in (word, other[word])]
+    found = by_id(M.score_texts(spark, documents(spark, learned + asked), F.col("doc_id") >= len(learned)), "score")
+    scores = [found[i][0] for i in range(len(learned), len(learned) + len(asked))]
+    assert all(seen > unseen + 0.3 for seen, unseen in zip(scores[::2], scores[1::2]))
+
+
 def test_probabilities_of_a_context_add_up_to_one():
     rng = np.random.default_rng(1)
     words, contexts = 300, 5
