@@ -292,12 +292,17 @@ def near_duplicates(
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, percent: int = 85, n: int = 5) -> DataFrame:
     """One row of ``docs`` for each group, with all its columns: that of the smallest ``doc_id``.
 
-    Groups are those of :func:`near_duplicates`. Of several rows with the same id, one stays.
+    Groups are those of :func:`near_duplicates`, but rows with the same id and different texts are documents
+    of their own. One text of such an id has the id's place in the order; the others come after all ids.
     """
-    rows = docs.select(_own_id("doc_id", "text").alias("id"), "text")
-    kept = _grouped(spark, rows, percent, n).where("id = component").select("id").distinct()
-    whole = docs.select(_own_id("doc_id", "text").alias("id"), F.struct(*(docs[c] for c in docs.columns)).alias("row"))
-    return whole.join(kept, "id", "left_semi").dropDuplicates(["id"]).select("row.*")
+    made = F.xxhash64("doc_id", "text").bitwiseAND(F.lit(NO_ID - 1)).bitwiseOR(F.lit(NO_ID))
+    whole = docs.select(
+        _own_id("doc_id", "text").alias("id"), F.xxhash64("text").alias("hash"), made.alias("made"), "text", F.struct(*(docs[c] for c in docs.columns)).alias("row")
+    )
+    repeated = whole.groupBy("id").agg(F.min("hash").alias("first"), F.max("hash").alias("last")).where("first < last").select("id", "first")
+    whole = whole.join(repeated, "id", "left").withColumn("id", F.when(F.col("hash") != F.col("first"), F.col("made")).otherwise(F.col("id")))
+    kept = _grouped(spark, whole.select("id", "text"), percent, n).where("id = component").select("id").distinct()
+    return whole.select("id", "row").join(kept, "id", "left_semi").dropDuplicates(["id"]).select("row.*")
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

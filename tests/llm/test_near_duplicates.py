@@ -38,3 +38,10 @@ def test_groups_equal_those_of_all_pairs(spark):
     assert found == expected
     kept = {r["doc_id"] for r in without_near_duplicates(spark, docs).collect()}
     assert kept == {g for _, g in expected.values()}
+
+
+def test_different_texts_with_the_same_id_stay(spark):
+    rng = random.Random(5)
+    first, second, third = (sentence(rng, 60) for _ in range(3))
+    docs = documents(spark, [first, second, second, third, third], [1, 1, 1, 1, 2])
+    assert sorted(r["text"] for r in without_near_duplicates(spark, docs).collect()) == sorted([first, second, third])
