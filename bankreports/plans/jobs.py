@@ -37,6 +37,7 @@ from bankreports.contracts import (
     SUMMARY_TABLE_PROPERTIES,
 )
 from bankreports.plans import reports as R
+from bankreports.sources import catalog
 from bankreports.sources import tables as T
 
 V1_SOURCES = ("bank_customer", "bank_account", "bank_txn", "bank_branch")
@@ -160,6 +161,25 @@ def publish_summary_table(
     return spark.table(table)
 
 
+def publish_report_tables(
+    spark: SparkSession, sources: Mapping[str, DataFrame], namespace: str, names: Mapping[str, str] = NAMES, fmt: str = "parquet"
+) -> DataFrame:
+    """Publish the extract and the enriched summary as catalog tables of ``namespace``, which any query can read by name.
+
+    Each replaces the rows and schema of the table that had its name. ``names`` gives the reports other
+    names; ``fmt`` is the tables' format. Returns a row for each column of what a reader now finds.
+    """
+    s = sources
+    extract, summary = (names.get(report, report) for report in (AML_TABLE, SUMMARY_TABLE))
+    tables = {
+        extract: R.aml_customer_transactions(s["bank_customer"], s["bank_account"], s["bank_txn"]),
+        summary: R.conform_summary(R.branch_summary_enriched(s["bank_txn"], s["bank_account"], s["bank_branch"], s["branch_ops"])),
+    }
+    options = {summary: {"compression": SUMMARY_COMPRESSION}} if fmt in ("parquet", "orc") else {}
+    catalog.publish_tables(spark, tables, namespace, fmt, options, {summary: SUMMARY_TABLE_PROPERTIES})
+    return catalog.describe_tables(spark, namespace, [extract, summary])
+
+
 def _published_sql(summary_sql: str) -> str:
     return f"""
 SELECT '{AML_TABLE}' AS table_name, count(*) AS n_rows, CAST(sum(AMOUNT) AS DECIMAL(38,2)) AS amount_sum
@@ -172,3 +192,27 @@ SELECT '{SUMMARY_TABLE}', count(*), CAST(sum(TOTAL_AMOUNT) AS DECIMAL(38,2)) FRO
 # Reference SQL of what each job publishes, over the source tables.
 PUBLISHED_BY_V1_SQL = _published_sql(R.BRANCH_SUMMARY_SQL)
 PUBLISHED_BY_V2_SQL = _published_sql(R.BRANCH_SUMMARY_ENRICHED_SQL)
+
+
+def _columns_sql(table: str, columns: dict[str, str], report_sql: str) -> str:
+    return " UNION ALL ".join(
+        f"SELECT '{table}' AS table_name, {i} AS position, '{c}' AS column_name, '{kind}' AS data_type, count(*) AS n_rows, count({c}) AS n_values "
+        f"FROM ({report_sql})"
+        for i, (c, kind) in enumerate(columns.items(), 1)
+    )
+
+
+_EXTRACT_TYPES = {
+    "CUSTOMER_ID": "bigint", "NAME": "string", "ACCOUNT_ID": "bigint", "TRANSACTION_ID": "bigint",
+    "AMOUNT": "decimal(15,2)", "TRANSACTION_TYPE": "string", "TRANSACTION_DATE": "date",
+}
+_SUMMARY_TYPES = {
+    "BRANCH_ID": "bigint", "BRANCH_NAME": "string", "TOTAL_TRANSACTIONS": "bigint",
+    "TOTAL_AMOUNT": "double", "REGION": "string", "LAST_AUDIT_DATE": "string",
+}
+# Reference SQL of what a reader finds in the published catalog tables, over the source tables.
+PUBLISHED_COLUMNS_SQL = (
+    _columns_sql(AML_TABLE, _EXTRACT_TYPES, R.AML_CUSTOMER_TRANSACTIONS_SQL)
+    + " UNION ALL "
+    + _columns_sql(SUMMARY_TABLE, _SUMMARY_TYPES, R.CONFORMED_SUMMARY_SQL)
+)

@@ -157,23 +157,3 @@ def read_published(spark: SparkSession, root: str, table: str) -> DataFrame:
     if run_id is None:
         raise FileNotFoundError(f"nothing committed under {root}")
     return spark.read.parquet(version_path(root, table, run_id))
-
-
-def create_table(
-    spark: SparkSession,
-    contract,
-    name: str,
-    location: str,
-    fmt: str = "parquet",
-    properties: dict[str, str] | None = None,
-) -> None:
-    """Create catalog table ``name`` with the contract's columns over ``location``, unless it exists.
-
-    The DDL comes from the declared schema; NOT NULL and length rules are
-    checked by :mod:`bankreports.plans.quality`, not by the table.
-    """
-    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in contract.schema.fields)
-    ddl = f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING {fmt} LOCATION '{location}'"
-    if properties:
-        ddl += " TBLPROPERTIES (" + ", ".join(f"'{k}' = '{v}'" for k, v in sorted(properties.items())) + ")"
-    spark.sql(ddl)

@@ -152,15 +152,3 @@ def test_column_defaults_fill_only_missing_columns(spark):
     assert {str(r.opened_date) for r in out} == {"2025-01-01"}
     assert list(out[0].asDict()) == ["account_id", "customer_id", "branch_id", "account_number",
                                      "account_type", "balance", "opened_date"]
-
-
-def test_create_table_from_contract(spark, scratch_dir):
-    from bankreports.contracts import SOURCES
-
-    T.create_table(spark, SOURCES["bank_branch"], "branch_ddl_test", os.path.join(scratch_dir, "b"),
-                   properties={"team": "reports"})
-    T.create_table(spark, SOURCES["bank_branch"], "branch_ddl_test", os.path.join(scratch_dir, "b"))
-    cols = [(f.name, f.dataType) for f in spark.table("branch_ddl_test").schema.fields]
-    assert cols == [(f.name, f.dataType) for f in SOURCES["bank_branch"].schema.fields]
-    props = {r.key: r.value for r in spark.sql("SHOW TBLPROPERTIES branch_ddl_test").collect()}
-    assert props["team"] == "reports"
