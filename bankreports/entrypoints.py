@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 
 from bankreports.operators import versions as V
 from bankreports.plans import analytics as A
+from bankreports.plans import balances as B
 from bankreports.plans import entities as Ent
+from bankreports.plans import filing as Fi
 from bankreports.plans import history as H
 from bankreports.plans import incremental as In
 from bankreports.plans import jobs as J
@@ -166,6 +168,14 @@ def overdue_branch_audits(spark: SparkSession, location: str) -> DataFrame:
     return A.overdue_branch_audits(*_src(spark, location, "branch_ops"))
 
 
+def branch_average_balances(spark: SparkSession, location: str) -> DataFrame:
+    return B.branch_average_balances(*_src(spark, location, "bank_account", "bank_txn"))
+
+
+def branch_restatements(spark: SparkSession, location: str) -> DataFrame:
+    return B.branch_restatements(*_src(spark, location, "bank_txn", "bank_account"))
+
+
 def branches_without_activity(spark: SparkSession, location: str) -> DataFrame:
     return A.branches_without_activity(*_src(spark, location, "bank_branch", "bank_account", "bank_txn"))
 
@@ -290,6 +300,12 @@ def regulatory_job_v2(
     return J.regulatory_job_v2(spark, read_sources(spark, location, J.V2_SOURCES), root, targets=targets or {})
 
 
+def aml_filing_export(spark: SparkSession, location: str, root: str | None = None) -> DataFrame:
+    """Deliver the AML extract as monthly text files; return the manifest of what was delivered."""
+    root = root or _standing_root(spark, "aml_filing_export", location)
+    return Fi.deliver(spark, aml_customer_transactions(spark, location), root)
+
+
 def branch_summary_publish(spark: SparkSession, location: str) -> DataFrame:
     """Reload the published summary table in its declared types; return it as read back."""
     path = f"{T.run_folder(spark, 'branch_summary_publish')}/BRANCH_SUMMARY_REPORT"
