@@ -1,31 +1,31 @@
 """Incremental loads of transactions by arrival day, restart-safe.
 
-A load keeps its state under a root folder of its own: the current transactions, the
-running branch totals, or the extract's rows. ``_done`` beside it is the high-water mark:
+A load keeps its state under a root folder of its own: the current transactions, totals
+per account, or the extract's rows. ``_done`` beside it is the high-water mark:
 the last arrival day (calendar day of ``loaded_at``) of each completed run, appended
 only after that run's state is fully written.
 
 A run takes the arrival days after the mark, oldest first, writes their state into a
-folder of its own and then sets the mark. A day is never split between runs, so a run
-should start after the last day's arrivals are complete. A run stopped anywhere leaves at
-most a folder that no mark names, which nobody reads; the next run takes the same days
-again. All days that wait are merged in one pass, which gives the same state as a pass for each.
+folder of its own and then sets the mark. The newest day in the source may still receive rows, so it stays
+out of the state; so do rows without an arrival time, which cannot be told old from new. These *open* rows are
+added from the source whenever the result is read, which therefore always covers every row there is.
 
-Rows without an arrival time cannot be told old from new. They stay out of the state and are
-added from the source whenever the result is read.
+A run stopped anywhere leaves at most a folder that no mark names, which nobody reads; the next run takes the same days
+again. All days that wait are merged in one pass, which gives the same state as a pass for each.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bankreports.contracts import MONEY_SUM, TRANSACTION
+from bankreports.operators.joins import per_account_totals
 from bankreports.operators.versions import current_versions
 from bankreports.plans import reports as R
 from bankreports.sources import tables as Tb
@@ -56,67 +56,87 @@ def done(spark: SparkSession, root: str) -> list[tuple[dt.date, str]]:
 
 
 def pending_days(txn: DataFrame, after: dt.date | None, most: int | None = None) -> list[dt.date]:
-    """Arrival days after ``after``, oldest first, and no more than ``most``. One value a calendar day is read back."""
+    """Complete arrival days after ``after``, oldest first, and no more than ``most``: all but the newest day. One value a day is read back."""
     arrived = txn.where("loaded_at IS NOT NULL")
     if after is not None:
-        arrived = arrived.where(F.col("loaded_at") >= F.lit(after + dt.timedelta(days=1)).cast("timestamp_ntz"))
+        arrived = arrived.where(F.col("loaded_at") >= _start(after + dt.timedelta(days=1)))
     days = sorted(r[0] for r in arrived.select(F.to_date("loaded_at")).distinct().collect())
-    return days[:most]
+    return days[:-1][:most]
+
+
+def _start(day: dt.date) -> Column:
+    return F.lit(day).cast("timestamp_ntz")
 
 
 def _run(
-    spark: SparkSession, txn: DataFrame, root: str, max_days: int | None, state: Callable[[DataFrame, DataFrame | None], DataFrame]
-) -> tuple[list[DataFrame], DataFrame]:
-    """Load the pending days. Returns the state of each completed run, and the rows without an arrival time.
+    spark: SparkSession, txn: DataFrame, root: str, max_days: int | None, state: Callable[[DataFrame, str | None], Mapping[str, DataFrame]]
+) -> tuple[list[str], DataFrame]:
+    """Load the pending days. Returns the state folder of each completed run, and the open rows.
 
-    ``state`` makes a run's state from its rows and the state before it.
+    ``state`` makes the tables of a run's folder from its rows and the folder before it.
     """
     before = done(spark, root)
     if days := pending_days(txn, before[-1][0] if before else None, max_days):
-        first, end = (F.lit(d).cast("timestamp_ntz") for d in (days[0], days[-1] + dt.timedelta(days=1)))
-        rows = txn.where((F.col("loaded_at") >= first) & (F.col("loaded_at") < end))
+        rows = txn.where((F.col("loaded_at") >= _start(days[0])) & (F.col("loaded_at") < _start(days[-1] + dt.timedelta(days=1))))
         folder = f"{root}/state/{uuid.uuid4().hex}"
-        Tb.write_table(state(rows, spark.read.parquet(before[-1][1]) if before else None), folder)
+        for name, table in state(rows, before[-1][1] if before else None).items():
+            Tb.write_table(table, f"{folder}/{name}")
         Tb.write_table(spark.createDataFrame([(days[-1], folder)], DONE_SCHEMA).coalesce(1), f"{root}/_done", "append")
         before.append((days[-1], folder))
-    return [spark.read.parquet(folder) for _, folder in before], txn.where("loaded_at IS NULL")
+    if not before:
+        return [], txn
+    loaded = F.col("loaded_at") < _start(before[-1][0] + dt.timedelta(days=1))
+    return [folder for _, folder in before], txn.where(~F.coalesce(loaded, F.lit(False)))
 
 
 def load_current_transactions(spark: SparkSession, txn: DataFrame, root: str, max_days: int | None = None) -> DataFrame:
-    """Merge the pending arrival days (``max_days`` at most) into the current transactions; return all of them."""
-    states, undated = _run(spark, txn, root, max_days, lambda rows, before: merge_current(before, rows))
-    return merge_current(states[-1] if states else None, undated)
+    """Merge the pending arrival days (``max_days`` at most) into the current transactions; return those of all rows."""
+
+    def merged(rows: DataFrame, before: str | None) -> DataFrame:
+        return merge_current(spark.read.parquet(f"{before}/current") if before else None, rows)
+
+    folders, open_rows = _run(spark, txn, root, max_days, lambda rows, before: {"current": merged(rows, before)})
+    return merged(open_rows, folders[-1] if folders else None)
 
 
 def load_branch_summary(
     spark: SparkSession, txn: DataFrame, account: DataFrame, branch: DataFrame, details: DataFrame, root: str, max_days: int | None = None
 ) -> DataFrame:
-    """Keep per-branch totals current by adding those of the pending days; return the enriched summary.
+    """Add the pending days to the stored totals; return the enriched summary of all rows.
 
-    New rows are counted per account before they meet accounts and branches, then added to the
-    stored totals, whose size is the number of branches. The details are joined at the end.
+    The state has a row for each account. Accounts, branches and details are joined when the result is read, so
+    one that arrives after its transactions counts from then on.
     """
 
-    def added(rows: DataFrame, before: DataFrame | None) -> DataFrame:
-        new = R.branch_summary(rows, account, branch)
-        both = new if before is None else before.unionByName(new)
-        return both.groupBy("BRANCH_ID", "BRANCH_NAME").agg(
-            F.sum("TOTAL_TRANSACTIONS").alias("TOTAL_TRANSACTIONS"), F.sum("TOTAL_AMOUNT").cast(MONEY_SUM).alias("TOTAL_AMOUNT")
-        )
+    def added(rows: DataFrame, before: str | None) -> DataFrame:
+        new = per_account_totals(rows)
+        if before:
+            new = spark.read.parquet(f"{before}/totals").unionByName(new)
+        return new.groupBy("account_id").agg(F.sum("n_rows").alias("n_rows"), F.sum("amount").cast(MONEY_SUM).alias("amount"))
 
-    states, undated = _run(spark, txn, root, max_days, added)
-    return R.enrich_with_details(added(undated, states[-1] if states else None), details)
+    folders, open_rows = _run(spark, txn, root, max_days, lambda rows, before: {"totals": added(rows, before)})
+    summary = R.summarise_accounts(added(open_rows, folders[-1] if folders else None), account, branch)
+    return R.enrich_with_details(summary, details)
 
 
 def load_aml_extract(
     spark: SparkSession, customer: DataFrame, account: DataFrame, txn: DataFrame, root: str, max_days: int | None = None
 ) -> DataFrame:
-    """Append the pending days' rows to the AML extract; return every row of the completed runs."""
-    states, extract = _run(spark, txn, root, max_days, lambda rows, before: R.aml_customer_transactions(customer, account, rows))
-    extract = R.aml_customer_transactions(customer, account, extract)
-    for state in states:
-        extract = extract.unionByName(state)
-    return extract
+    """Append the pending days' rows to the AML extract; return all its rows.
+
+    Transactions whose account has no known owner yet wait in the state, and every later run and reader tries them again. Rows once
+    appended stay as they were: a further owner of the same account counts for transactions that arrive with or after it.
+    """
+    owned = R.join_customer_account(customer, account).select("account_id").distinct()
+
+    def appended(rows: DataFrame, before: str | None) -> dict[str, DataFrame]:
+        if before:
+            rows = spark.read.parquet(f"{before}/waiting").unionByName(rows)
+        return {"extract": R.aml_customer_transactions(customer, account, rows), "waiting": rows.join(owned, "account_id", "left_anti").select(*txn.columns)}
+
+    folders, open_rows = _run(spark, txn, root, max_days, appended)
+    extract = appended(open_rows, folders[-1] if folders else None)["extract"]
+    return extract.unionByName(spark.read.parquet(*(f"{folder}/extract" for folder in folders))) if folders else extract
 
 
 # Reference SQL of the current transactions table over the delivered rows.

@@ -60,7 +60,10 @@ def account_branch_totals(txn: DataFrame, account: DataFrame, *keys: str) -> Dat
     ``n_rows``, ``amount``. Repeated account rows repeat their totals, which is
     what the row-level join of transactions to accounts would count.
     """
-    per_account = per_account_totals(txn, *keys)
+    return _of_branches(per_account_totals(txn, *keys), account)
+
+
+def _of_branches(per_account: DataFrame, account: DataFrame) -> DataFrame:
     accounts = account.select("account_id", "branch_id").where(F.col("account_id").isNotNull())
     return per_account.join(accounts, "account_id", "inner")
 
@@ -72,7 +75,12 @@ def branch_summary(txn: DataFrame, account: DataFrame, branch: DataFrame) -> Dat
     branch joined rows. Branch names are taken as stored; a NULL name forms its
     own group. Branches without joined rows have no row.
     """
-    totals = account_branch_totals(txn, account).where(F.col("branch_id").isNotNull())
+    return summarise_accounts(per_account_totals(txn), account, branch)
+
+
+def summarise_accounts(per_account: DataFrame, account: DataFrame, branch: DataFrame) -> DataFrame:
+    """The first-version summary from transaction totals per account (``account_id``, ``n_rows``, ``amount``)."""
+    totals = _of_branches(per_account, account).where(F.col("branch_id").isNotNull())
     branches = branch.select("branch_id", "branch_name")
     joined = totals.join(branches, "branch_id", "inner")
     return joined.groupBy("branch_id", "branch_name").agg(

@@ -48,7 +48,27 @@ def test_later_arrivals_are_added_once(spark, sources, scratch_dir, name):
     assert rows(load(early, scratch_dir)) == rows(whole(early))
     assert rows(load(txn, scratch_dir)) == rows(whole(txn))
     assert rows(load(txn, scratch_dir)) == rows(whole(txn))
-    assert [d for d, _ in In.done(spark, scratch_dir)] == [days[6], days[len(days) // 2 - 1], days[-1]]
+    assert [d for d, _ in In.done(spark, scratch_dir)] == [days[6], days[len(days) // 2 - 2], days[-1]]
+
+
+@pytest.mark.parametrize("name", ["current", "summary", "extract"])
+def test_rows_that_arrive_later_the_same_day_are_loaded(spark, sources, scratch_dir, name):
+    load, whole = loads(spark, sources)[name]
+    txn = sources["txn"]
+    newest = txn.agg(F.max(F.to_date("loaded_at"))).first()[0]
+    moment = F.lit(dt.datetime.combine(newest - dt.timedelta(days=30), dt.time(2, 30))).cast("timestamp_ntz")
+    morning = txn.where(F.col("loaded_at").isNull() | (F.col("loaded_at") < moment))
+    for delivered in (morning, txn):
+        assert rows(load(delivered, scratch_dir)) == rows(whole(delivered))
+
+
+@pytest.mark.parametrize("name", ["summary", "extract"])
+def test_accounts_that_arrive_after_their_transactions_count(spark, sources, scratch_dir, name):
+    txn, account = sources["txn"], sources["bank_account"]
+    early = account.where("account_id % 3 > 0")
+    loads(spark, sources | {"bank_account": early})[name][0](txn, scratch_dir)
+    load, whole = loads(spark, sources)[name]
+    assert rows(load(txn, scratch_dir)) == rows(whole(txn))
 
 
 @pytest.mark.parametrize("name", ["current", "summary", "extract"])
