@@ -376,6 +376,10 @@ def customer_entity_resolution(spark: SparkSession, location: str) -> DataFrame:
     return Ent.customer_entity_resolution(spark, read_source(spark, location, "bank_customer"))
 
 
+def daily_cash_report(spark: SparkSession, location: str) -> DataFrame:
+    return Ent.daily_cash_report(spark, *_src(spark, location, "bank_customer", "bank_account", "bank_txn"))
+
+
 def review_sample_per_branch(spark: SparkSession, location: str) -> DataFrame:
     return A.review_sample_per_branch(*_src(spark, location, "bank_txn", "bank_account"))
 

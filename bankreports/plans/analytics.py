@@ -263,8 +263,8 @@ def amount_outliers(txn: DataFrame, min_txn: int = 10, sigmas: int = 3) -> DataF
     )
 
 
-def description_search(txn: DataFrame, keyword: str = "cash") -> DataFrame:
-    """Transactions whose description contains ``keyword`` under Unicode case folding.
+def mentioning(rows: DataFrame, keyword: str) -> DataFrame:
+    """Rows whose description contains ``keyword`` under Unicode case folding.
 
     ASCII descriptions are matched with Spark's built-in ``lower``, which is
     the same as case folding for ASCII; only descriptions with other
@@ -273,8 +273,7 @@ def description_search(txn: DataFrame, keyword: str = "cash") -> DataFrame:
     from bankreports.functions.text import casefold_contains
 
     folded = keyword.casefold()
-    cols = ["transaction_id", "account_id", "amount", "transaction_date", "description"]
-    base = txn.select(*cols).where(F.col("description").isNotNull())
+    base = rows.where(F.col("description").isNotNull())
     ascii_only = F.col("description").rlike(r"^[\x00-\x7F]*$")
     if folded.isascii():
         plain = base.where(ascii_only & F.lower(F.col("description")).contains(F.lit(folded)))
@@ -284,6 +283,11 @@ def description_search(txn: DataFrame, keyword: str = "cash") -> DataFrame:
     return plain.unionByName(other)
 
 
+def description_search(txn: DataFrame, keyword: str = "cash") -> DataFrame:
+    """Transactions whose description contains ``keyword`` under Unicode case folding."""
+    return mentioning(txn.select("transaction_id", "account_id", "amount", "transaction_date", "description"), keyword)
+
+
 # --------------------------------------------------------------------------
 # Customers and accounts
 # --------------------------------------------------------------------------

@@ -1,6 +1,6 @@
-"""Customer records linked into clusters and entities by shared normalised values.
+"""Customer records linked into clusters and entities by shared normalised values, and reports per person.
 
-Both plans turn each customer row into normalised keys, link customers that
+Both kinds of groups turn each customer row into normalised keys, link customers that
 share a key with :func:`bankreports.operators.components.key_edges` (linear
 in the rows, whatever a key's popularity) and label the connected groups with
 :func:`bankreports.operators.components.connected_components`.
@@ -11,8 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bankreports.functions import nfkc_name, norm_address, norm_email, norm_phone
+from bankreports.contracts import MONEY_TOTAL
+from bankreports.functions import exact_sum, nfkc_name, norm_address, norm_email, norm_phone, norm_type
 from bankreports.operators.components import connected_components, key_edges, with_sizes
+from bankreports.operators.versions import current_versions
+from bankreports.plans.analytics import REPORTING_THRESHOLD, mentioning
 
 
 def _holdings(customer: DataFrame, keys: dict[str, F.Column]) -> DataFrame:
@@ -60,3 +63,32 @@ def customer_entity_resolution(spark: SparkSession, customer: DataFrame) -> Data
     return labels.select(
         F.col("node").alias("customer_id"), F.col("component").alias("entity_id"), F.col("size").alias("entity_size")
     )
+
+
+def daily_cash_report(
+    spark: SparkSession, customer: DataFrame, account: DataFrame, txn: DataFrame, threshold: str = REPORTING_THRESHOLD
+) -> DataFrame:
+    """Persons whose cash deposits (``IN``) or withdrawals (``OUT``) of one day reach ``threshold`` over all their accounts and customer ids.
+
+    A person is an entity of :func:`customer_entity_resolution`; a customer id without a customer row is a person of
+    its own. A transaction counts once for every person who owns its account, however many of the account's rows
+    or the person's ids say so. Cash is summed per account and day before it meets the owners.
+    """
+    people = customer_entity_resolution(spark, customer).select("customer_id", "entity_id")
+    held = account.where("account_id IS NOT NULL AND customer_id IS NOT NULL").select("account_id", "customer_id").distinct()
+    owners = held.join(people, "customer_id", "left").select("account_id", F.coalesce("entity_id", "customer_id").alias("entity_id")).distinct()
+
+    direction = F.create_map(F.lit("DEPOSIT"), F.lit("IN"), F.lit("WITHDRAWAL"), F.lit("OUT"))[norm_type("transaction_type")]
+    cash = mentioning(current_versions(txn).where("account_id IS NOT NULL AND transaction_date IS NOT NULL AND amount > 0"), "cash")
+    per_account = (
+        cash.select("account_id", "transaction_date", direction.alias("direction"), "amount")
+        .where("direction IS NOT NULL")
+        .groupBy("account_id", "transaction_date", "direction")
+        .agg(F.count(F.lit(1)).alias("n_txn"), F.sum("amount").alias("amount"))
+    )
+    return (
+        per_account.join(owners, "account_id")
+        .groupBy("entity_id", "transaction_date", "direction")
+        .agg(F.sum("n_txn").alias("n_txn"), F.count(F.lit(1)).alias("n_accounts"), exact_sum("amount").alias("amount"))
+        .where(F.col("amount") >= F.lit(threshold).cast(MONEY_TOTAL))
+    )

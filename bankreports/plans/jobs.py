@@ -138,6 +138,17 @@ def regulatory_job_v2(
     return publish_reports(spark, root, v2_reports(spark, sources, root, run_id), run_id, targets=targets)
 
 
+def run_audit(spark: SparkSession, root: str) -> DataFrame:
+    """One row per committed run under ``root``: its number in order of commit, id, reports, their row counts and the commit's time.
+
+    The counts were taken at the commit, so they still stand when later runs have replaced the tables.
+    """
+    reports = F.filter(F.arrays_zip("tables", "row_counts"), lambda t: t["tables"] != EXACT_SUMMARY)
+    return T.committed_runs(spark, root).select(
+        F.col("number").cast("int").alias("run_no"), "run_id", reports["tables"].alias("tables"), reports["row_counts"].alias("row_counts"), "committed_at"
+    )
+
+
 def publish_summary_table(
     spark: SparkSession, summary: DataFrame, path: str, table: str = SUMMARY_TABLE
 ) -> DataFrame:

@@ -31,8 +31,9 @@ COMMIT_SCHEMA = T.StructType(
     [
         T.StructField("run_id", T.StringType(), False),
         T.StructField("number", T.LongType(), False),
-        T.StructField("committed_at", T.TimestampNTZType(), False),
+        T.StructField("committed_at", T.TimestampType(), False),
         T.StructField("tables", T.ArrayType(T.StringType()), False),
+        T.StructField("row_counts", T.ArrayType(T.LongType()), False),
     ]
 )
 
@@ -146,8 +147,10 @@ def publish(
     compression = compression or {}
     for name, df in tables.items():
         write_table(df() if callable(df) else df, version_path(root, name, run_id), "overwrite", compression.get(name))
+    names = sorted(tables)
+    counts = [spark.read.parquet(version_path(root, name, run_id)).count() for name in names]  # from the files' footers
     number = committed.agg(F.coalesce(F.max("number"), F.lit(0))).first()[0] + 1
-    commit = spark.createDataFrame([(run_id, number, dt.datetime.now(), sorted(tables))], COMMIT_SCHEMA)
+    commit = spark.createDataFrame([(run_id, number, dt.datetime.now(dt.timezone.utc), names, counts)], COMMIT_SCHEMA)
     write_table(commit.coalesce(1), f"{root.rstrip('/')}/_commits", "append")
 
 

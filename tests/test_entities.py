@@ -78,8 +78,7 @@ def test_shared_contact_clusters(spark, data):
     assert len(got) == len(expect)
 
 
-@pytest.mark.parametrize("data", ["odd", "sf0.01"])
-def test_customer_entity_resolution(spark, data):
+def _entities(data):
     rows = [r for r in _rows(data) if r["customer_id"] is not None]
     keys = []
     for r in rows:
@@ -89,12 +88,44 @@ def test_customer_entity_resolution(spark, data):
             ks += [("ne", n, e) for e in [_email(r["email"])] if e is not None]
             ks += [("np", n, p) for p in [_phone(r["phone"])] if p is not None]
         keys.append((r["customer_id"], ks))
-    expect = _groups({r["customer_id"] for r in rows}, keys)
+    return _groups({r["customer_id"] for r in rows}, keys)
+
+
+@pytest.mark.parametrize("data", ["odd", "sf0.01"])
+def test_customer_entity_resolution(spark, data):
+    expect = _entities(data)
     got = E.customer_entity_resolution(spark, read_source(spark, sf_dir(data), "bank_customer")).collect()
     assert {r.customer_id: (r.entity_id, r.entity_size) for r in got} == expect
     assert len(got) == len(expect)
 
 
+@pytest.mark.parametrize("data", ["odd", "sf0.01"])
+def test_daily_cash_report(spark, data):
+    read = lambda name: pq.read_table(os.path.join(sf_dir(data), f"{name}.parquet")).to_pylist()
+    lowest_first = lambda v: (v is not None, v)
+    current = {}
+    for t in read("bank_txn"):
+        order = [lowest_first(t[c]) for c in ("loaded_at", "amount", "transaction_type", "transaction_date", "description", "account_id")]
+        if t["transaction_id"] not in current or order > current[t["transaction_id"]][0]:
+            current[t["transaction_id"]] = order, t
+    people, owners = _entities(data), {}
+    for a in read("bank_account"):
+        if a["customer_id"] is not None:
+            owners.setdefault(a["account_id"], set()).add(people.get(a["customer_id"], (a["customer_id"],))[0])
+    sums = {}
+    for _, t in current.values():
+        way = {"DEPOSIT": "IN", "WITHDRAWAL": "OUT"}.get(_strip(t["transaction_type"] or "").upper())
+        if way and t["transaction_date"] and (t["amount"] or 0) > 0 and "cash" in (t["description"] or "").casefold():
+            for person in owners.get(t["account_id"], ()):
+                one = sums.setdefault((person, t["transaction_date"], way), [0, set(), 0])
+                one[0] += 1
+                one[1].add(t["account_id"])
+                one[2] += t["amount"]
+    expect = {(*k, n, len(accounts), amount) for k, (n, accounts, amount) in sums.items() if amount >= 10_000}
+    got = E.daily_cash_report(spark, *(read_source(spark, sf_dir(data), n) for n in ("bank_customer", "bank_account", "bank_txn"))).collect()
+    assert expect and {tuple(r) for r in got} == expect and len(got) == len(expect)
+
+
 def test_components_of_a_long_chain_and_a_hot_key(spark):
     # Made-up customers: a chain linked pairwise by phones, and one email held by many.
     # Customer i shares phone i with customer i + 1, so ids 1..40 form one chain.

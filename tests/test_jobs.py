@@ -1,5 +1,6 @@
 """Jobs, publishing, snapshots, partitioned scans and column defaults."""
 
+import datetime as dt
 import glob
 import os
 
@@ -38,6 +39,23 @@ def test_job_v2_replaces_the_summary_schema(spark, scratch_dir):
     ]
 
 
+def test_audit_has_each_committed_run_once(spark, scratch_dir):
+    sources = read_sources(spark, ODD, J.V2_SOURCES)
+    begun = dt.datetime.now()
+    J.regulatory_job_v2(spark, sources, scratch_dir, "a")
+    first = J.run_audit(spark, scratch_dir).collect()
+    with pytest.raises(RuntimeError):
+        J.publish_reports(spark, scratch_dir, J.v2_reports(spark, sources, scratch_dir, "b") | {J.EXACT_SUMMARY: stop}, "b")
+    J.regulatory_job_v2(spark, {n: df.limit(0) for n, df in sources.items()}, scratch_dir, "c")
+    J.regulatory_job_v2(spark, sources, scratch_dir, "a")
+    found = J.run_audit(spark, scratch_dir).orderBy("run_no").collect()
+    rows = [J.v2_reports(spark, sources, scratch_dir, "a")[t] for t in (AML_TABLE, J.EXACT_SUMMARY)]
+    assert [(r.run_no, r.run_id, r.tables, r.row_counts) for r in found] == [
+        (1, "a", [AML_TABLE, SUMMARY_TABLE], [df.count() for df in rows]), (2, "c", [AML_TABLE, SUMMARY_TABLE], [0, 0]),
+    ]
+    assert found[:1] == first and begun <= found[0].committed_at <= found[1].committed_at <= dt.datetime.now()
+
+
 def test_job_v1_refuses_to_change_the_summary_schema(spark, scratch_dir):
     sources = read_sources(spark, ODD, J.V2_SOURCES)
     J.regulatory_job_v2(spark, sources, scratch_dir, run_id="a")
