@@ -120,9 +120,10 @@ def conversation_trie(spark: SparkSession, turns: DataFrame, conversations: Data
         F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")).alias("n_words"),
     )
     if conversations is not None:
-        named = conversations.where("conv_id IS NOT NULL").select(F.col("conv_id").cast("long").alias("conv_id")).distinct()
+        named = conversations.where("conv_id IS NOT NULL").select(F.col("conv_id").cast("long").alias("conv_id"))
         rows = rows.unionByName(named, allowMissingColumns=True)
-    ordered = rows.repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "digest")
+    # Dealt out by a hash: Spark can take a union of tables grouped by conversation for one that is, and then leave out the shuffle.
+    ordered = rows.repartition(F.xxhash64("conv_id")).sortWithinPartitions("conv_id", "turn", "role", "digest")
     paths = written(ordered.select("conv_id", "digest", "n_words").mapInArrow(_paths, _PATHS), "paths")
 
     ended = paths.where("last")
@@ -150,12 +151,16 @@ def conversation_trie(spark: SparkSession, turns: DataFrame, conversations: Data
         "nodes",
     )
     leaves = sequences.join(nodes.where("continued").select(F.col("key").alias("end")), "end", "left_anti")
-    own = nodes.groupBy(F.col("conv_id").alias("seq")).agg(F.min(F.struct("depth", "before")).alias("own"))
-    own = own.select("seq", F.col("own.depth").alias("own_from"), F.col("own.before").alias("own_before"))
-    above = distinct.join(own, "seq").select("seq", "own_from", F.inline("nodes")).where("depth = own_from - 1")
-    above = above.select("seq", "key").join(nodes.select("key", F.col("conv_id").alias("above")), "key").drop("key")
-    known = sequences.select("seq").join(own, "seq", "left").join(above, "seq", "left")
-    known = written(known.join(leaves.select("seq", F.lit(1).alias("leaf")), "seq", "left"), "known")
+    # Down a sequence's path, nodes of smaller conversations come first, then its own, if any.
+    path = distinct.select("seq", F.inline("nodes")).join(nodes.select("key", "conv_id"), "key")
+    own, foreign = F.col("conv_id") == F.col("seq"), F.col("conv_id") < F.col("seq")
+    known = path.groupBy("seq").agg(
+        F.min(F.when(own, F.struct("depth", "before"))).alias("own"), F.max(F.when(foreign, F.struct("depth", "conv_id"))).alias("above")
+    )
+    known = known.join(leaves.select("seq", F.lit(1).alias("leaf")), "seq", "left").select(
+        "seq", F.col("own.depth").alias("own_from"), F.col("own.before").alias("own_before"), F.col("above.conv_id").alias("above"), "leaf"
+    )
+    known = written(known, "known")
 
     prefixes = distinct.join(known, "seq").select(*known.columns, "weight", "length", "total", F.inline("nodes"))
     since_own = F.when(F.col("depth") >= F.col("own_from"), F.col("before")).otherwise(F.col("own_before"))
