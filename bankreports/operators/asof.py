@@ -8,8 +8,8 @@ lookup is an equi-join on the key with a range condition: no fact pairs with
 more than one interval and no pairs are enumerated.
 
 The history does not grow with the facts (it is one row per change record),
-so it is broadcast after a size check and the facts are never shuffled; a
-larger history falls back to a shuffle on the key, where adaptive execution
+so Spark, which measures it, broadcasts a small one and never shuffles the facts; a
+larger history takes a shuffle on the key, where adaptive execution
 splits the partitions of hot keys.
 """
 

@@ -16,8 +16,8 @@ def txn_branch_status_asof(txn: DataFrame, account: DataFrame, feed: DataFrame)
     the start of the day after the transaction date; a delete record, no
     record, or a NULL date or branch gives NULL region and flag. Transactions
     and accounts join on the account id (NULLs never match, repeats
-    multiply); accounts are broadcast when their size allows, else the join
-    shuffles and adaptive execution splits a hot account.
+    multiply); where Spark shuffles that join, adaptive execution splits a hot
+    account.
     """
     hist = change_history(feed).select(
         "branch_id",
