@@ -8,8 +8,8 @@ dish's customers anew, given all other seats; probabilities are averages over th
 Given how many tables each restaurant has, the seats of different words do not depend on
 each other. So pairs of a word and the word before are dealt out to buckets by word, and a
 bucket seats its own words with nothing but the totals of the contexts that it holds. Those
-are summed by context and sent to each bucket that needs them. The most common words would
-overload their buckets: their pairs are spread over all buckets, and what the parent
+are summed by context and sent to each bucket that needs them. Words that would fill a
+large part of a bucket alone have their pairs spread over all buckets, and what the parent
 restaurant has of them is summed over all. Each part of the texts asks for each of its
 distinct pairs once, so a common pair does not fill a bucket either.
 """
@@ -31,14 +31,18 @@ from bankreports.llm import words as W
 from bankreports.llm.grouped import whole_groups
 from bankreports.sources.tables import run_folder, write_table
 
-#: Most common words, whose pairs are spread over all buckets.
-COMMON = 1000
+#: The most common words travel as small numbers, by frequency, and all others as their codes.
+NUMBERED = 1 << 17
 #: Discount and strength of all restaurants.
 DISCOUNT, STRENGTH = 0.75, 1.0
 #: Sweeps over all seats, and those of them that are left out of the averages.
 SWEEPS, UNUSED = 6, 2
+#: Times that all words are seated anew with the totals of the last time, before the texts are scored.
+SEATINGS = 1
 #: Tokens handled at once in a text's task, and tokens of a bucket.
 PART_TOKENS, BUCKET_TOKENS = 1 << 20, 2 << 20
+#: A numbered word with more tokens than this is spread over all buckets.
+SPREAD_TOKENS = BUCKET_TOKENS // 16
 #: Additive smoothing of the plain word frequencies.
 SMOOTHING = 0.1
 #: Code of the token that ends every text.
@@ -76,8 +80,14 @@ def _parts(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch,
 
 
 def _packed(numbers: np.ndarray) -> bytes:
-    """Compressed numbers after their size; codes of words barely shrink under Spark's own compression."""
-    return numbers.nbytes.to_bytes(8, "little") + pa.compress(numbers.tobytes(), "zstd", asbytes=True)
+    """Compressed numbers after their size: first all their lowest bytes, last all their highest, which are mostly zero."""
+    planes = numbers.view(np.uint8).reshape(-1, numbers.itemsize).T
+    return numbers.nbytes.to_bytes(8, "little") + pa.compress(planes.tobytes(), "zstd", asbytes=True)
+
+
+def _unpacked(packed: bytes, kind: type) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(packed[8:], int.from_bytes(packed[:8], "little"), "zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
 
 
 def _cut(numbers: np.ndarray, first: np.ndarray) -> pa.Array:
@@ -87,19 +97,28 @@ def _cut(numbers: np.ndarray, first: np.ndarray) -> pa.Array:
 
 def _joined(column: pa.Array, kind: type) -> tuple[np.ndarray, np.ndarray]:
     """All numbers of a column of such binaries, and how many each row has."""
-    rows = [np.frombuffer(pa.decompress(x[8:], int.from_bytes(x[:8], "little"), "zstd", asbytes=True), kind) for x in column.to_pylist()]
+    rows = [_unpacked(x, kind) for x in column.to_pylist()]
     return np.concatenate(rows), np.array([len(x) for x in rows])
 
 
 @dataclass
 class Vocabulary:
-    """What is known of the whole corpus before any seating: its size, and its most common words."""
+    """What is known of the whole corpus before any seating: its size, and its most common words.
+
+    ``numbered`` has those that travel as numbers, the most common first. ``common`` (sorted, with
+    ``counts``) has those of them that are spread over all buckets.
+    """
 
     tokens: int
     distinct: int
+    numbered: np.ndarray
     common: np.ndarray
     counts: np.ndarray
 
+    def __post_init__(self) -> None:
+        self._order = np.argsort(self.numbered)
+        self._sorted = self.numbered[self._order]
+
     @property
     def bucket_width(self) -> np.uint64:
         return np.uint64((1 << 64) // max(1, math.ceil(self.tokens / BUCKET_TOKENS)) - 1)
@@ -111,6 +130,23 @@ class Vocabulary:
         at = np.minimum(np.searchsorted(self.common, code), len(self.common) - 1)
         return at, self.common[at] == code
 
+    def cut_words(self, code: np.ndarray, first: np.ndarray) -> tuple[pa.Array, pa.Array]:
+        """Two binaries for each run of words: their numbers from 1 on, and the codes of those without one (0)."""
+        number = np.zeros(len(code), np.uint32)
+        if len(self._sorted):
+            at = np.minimum(np.searchsorted(self._sorted, code), len(self._sorted) - 1)
+            known = self._sorted[at] == code
+            number[known] = self._order[at[known]] + 1
+        other = number == 0
+        return _cut(number, first), _cut(code[other], np.append(0, np.cumsum(other))[first])
+
+    def joined_words(self, numbers: pa.Array, codes: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """All words of two such columns, and how many each row has."""
+        number, held = _joined(numbers, np.uint32)
+        code = np.append(np.uint64(0), self.numbered)[number]
+        code[number == 0] = _joined(codes, np.uint64)[0]
+        return code, held
+
     def spread(self, word: np.ndarray, before: np.ndarray) -> np.ndarray:
         """What deals pairs out to buckets: the word, for common words the pair."""
         return np.where(self.place(word)[1], W.mix(word + W.mix(before)), word)
@@ -130,10 +166,11 @@ def _vocabulary(spark: SparkSession, texts: DataFrame) -> Vocabulary:
     write_table(texts.where("learn").mapInArrow(_word_counts, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), path)
     counts = spark.read.parquet(path)
     size = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
-    most = counts.orderBy(F.desc("n"), "word").limit(COMMON).toArrow()
+    most = counts.orderBy(F.desc("n"), "word").limit(NUMBERED).toArrow()
     word, n = most["word"].to_numpy().view(np.uint64), most["n"].to_numpy()
-    order = np.argsort(word)
-    return Vocabulary(size[0], size[1], word[order], n[order])
+    common = np.flatnonzero(n > SPREAD_TOKENS)
+    common = common[np.argsort(word[common])]
+    return Vocabulary(size[0], size[1], word, word[common], n[common])
 
 
 @dataclass
@@ -144,22 +181,28 @@ class Totals:
     tables: np.ndarray
 
 
-def _tables(customers: np.ndarray, new: np.ndarray, rng: np.random.Generator) -> np.ndarray:
-    """Seat all customers of each dish in turn; ``new`` is a new table's weight. Returns each dish's tables.
+def _tables(customers: np.ndarray, new: np.ndarray, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+    """Seat all customers of each dish in turn; ``new`` is a new table's weight.
+
+    Returns each dish's tables, and how many were to be expected as each customer came: as many on average,
+    with less chance in it.
 
     After the first 16 customers of a dish, a sixteenth more of them choose at the same time.
     """
     tables = np.minimum(customers, 1)
+    expected = tables.astype(float)
     open_ = np.flatnonzero(customers > 1)
     seated = np.ones(len(open_), np.int64)
     while len(open_):
         coming = np.minimum(np.maximum(seated // 16, 1), customers[open_] - seated)
         weight = new[open_]
-        tables[open_] += rng.binomial(coming, weight / (seated - DISCOUNT * tables[open_] + weight))
+        chance = weight / (seated - DISCOUNT * tables[open_] + weight)
+        tables[open_] += rng.binomial(coming, chance)
+        expected[open_] += coming * chance
         seated += coming
         left = seated < customers[open_]
         open_, seated = open_[left], seated[left]
-    return tables
+    return tables, expected
 
 
 def seat(word: np.ndarray, context: np.ndarray, n: np.ndarray, totals: Totals, distinct: int, seed: int, spread: np.ndarray | int = 0) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -176,13 +219,13 @@ def seat(word: np.ndarray, context: np.ndarray, n: np.ndarray, totals: Totals, d
     above = np.zeros(0, np.int64)
     for sweep in range(SWEEPS):
         sent = np.where(spread, spread, np.bincount(word, tables).astype(np.int64))
-        above = _tables(sent, np.full(len(sent), everywhere), rng)
+        above, _ = _tables(sent, np.full(len(sent), everywhere), rng)
         others = np.maximum(sent[word] - tables - DISCOUNT * above[word], 0) + everywhere
-        tables = _tables(n, new[context] * others / (STRENGTH + totals.customers[-1]), rng)
+        tables, expected = _tables(n, new[context] * others / (STRENGTH + totals.customers[-1]), rng)
         if sweep >= UNUSED:
             sent = np.where(spread, spread, np.bincount(word, tables))
             parent = (np.maximum(sent - DISCOUNT * above, 0) + everywhere) / (STRENGTH + totals.customers[-1])
-            mean += (n - DISCOUNT * tables + new[context] * parent[word]) / (STRENGTH + totals.customers[context])
+            mean += (n - DISCOUNT * expected + new[context] * parent[word]) / (STRENGTH + totals.customers[context])
     return mean / (SWEEPS - UNUSED), tables, above
 
 
@@ -199,7 +242,8 @@ def _pairs(code: np.ndarray, context: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 _TEXTS = "array<struct<id: {}, held_out: boolean, n_tokens: long>>"
-_DEALT = "part long, bucket long, texts {}, word binary, before binary, n binary, place binary, length binary"
+_WORDS = ("word", "word_code", "before", "before_code")
+_DEALT = f"part long, bucket long, texts {{}}, {', '.join(f'{c} binary' for c in _WORDS)}, n binary, place binary, length binary"
 _TOTALS = "home long, bucket long, customers binary, tables binary"
 
 
@@ -232,10 +276,10 @@ def _dealt(vocabulary: Callable[[], Vocabulary]) -> Callable[[Iterable[pa.Record
                     pa.array(np.full(some + 1, task + number)),
                     pa.array(np.append(bucket.astype(np.int64), -1 - task - number)),
                     pa.ListArray.from_arrays(pa.array([0] * (some + 1) + [len(texts)], pa.int32()), texts),
-                    *(pa.concat_arrays([_cut(x[by_bucket], first), pa.nulls(1, pa.binary())]) for x in (word, before, n)),
+                    *(pa.concat_arrays([x, pa.nulls(1, pa.binary())]) for x in (*v.cut_words(word[by_bucket], first), *v.cut_words(before[by_bucket], first), _cut(n[by_bucket], first))),
                     *(pa.array([None] * some + [_packed(x.astype(np.uint32))], pa.binary()) for x in (place, length[by_bucket])),
                 ],
-                ["part", "bucket", "texts", "word", "before", "n", "place", "length"],
+                ["part", "bucket", "texts", *_WORDS, "n", "place", "length"],
             )
 
     return run
@@ -257,15 +301,34 @@ class Bucket:
     held: np.ndarray
 
 
-def _bucket(rows: pa.RecordBatch) -> Bucket:
-    (code, held), (before, _), (n, _) = (_joined(rows[c], k) for c, k in (("word", np.uint64), ("before", np.uint64), ("n", np.uint32)))
+def _bucket(rows: pa.RecordBatch, v: Vocabulary) -> Bucket:
+    code, held = v.joined_words(rows["word"], rows["word_code"])
+    before, n = v.joined_words(rows["before"], rows["before_code"])[0], _joined(rows["n"], np.uint32)[0]
     order, start, word = _pairs(code, before)
     first = order[start]
     return Bucket(word, code[first], before[first], np.add.reduceat(n[order].astype(np.int64), start), order, start, held)
 
 
-def _restaurants(vocabulary: Callable[[], Vocabulary]) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Customers and tables of each context from the bucket's pairs, with one table a dish.
+@dataclass
+class Above:
+    """What all buckets together know: the parent restaurant's customers of each common word, and its totals."""
+
+    common: np.ndarray
+    totals: Totals
+
+
+def _seated(own: Bucket, known: pa.RecordBatch, v: Vocabulary, above: Above, seed: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """:func:`seat` for a bucket's words; ``known`` has the totals of its contexts."""
+    context = np.unique(own.before, return_inverse=True)[1]  # in the order of the totals, which come by home
+    totals = (np.append(_joined(known[c], np.int64)[0], x) for c, x in (("customers", above.totals.customers), ("tables", above.totals.tables)))
+    place, common = v.place(own.code)
+    spread = np.zeros(own.word[-1] + 1, np.int64)
+    spread[own.word[common]] = above.common[place[common]]
+    return seat(own.word, context, own.n, Totals(*totals), v.distinct, seed, spread)
+
+
+def _restaurants(vocabulary: Callable[[], Vocabulary], above: Above | None) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Customers and tables of each context from the bucket's pairs: one table a dish at first, then seated given ``above``.
 
     Contexts are dealt out to homes, where they are summed. ``parent`` has the parent restaurant's
     customers of each common word, then all its customers and all its tables of other words.
@@ -275,49 +338,63 @@ def _restaurants(vocabulary: Callable[[], Vocabulary]) -> Callable[[Iterable[pa.
         v = vocabulary()
         for batch, first in whole_groups(batches, ["bucket"]):
             for a, b in zip(first[:-1], first[1:]):
-                own = _bucket(batch.slice(a, b - a))
-                tables = np.minimum(own.n, 1)
+                rows = batch.slice(a, b - a)
+                own = _bucket(rows.filter(rows["word"].is_valid()), v)
+                if above is None:
+                    tables, higher = np.minimum(own.n, 1), np.minimum(np.bincount(own.word, own.n), 1)
+                else:
+                    _, tables, higher = _seated(own, rows.filter(rows["customers"].is_valid()), v, above, rows["bucket"][0].as_py())
                 place, common = v.place(own.code)
-                others = len(np.unique(own.word[~common & (own.n > 0)]))
-                parent = np.append(np.bincount(place[common], tables[common], COMMON), (tables.sum(), others)).astype(np.int64)
+                higher[own.word[common]] = 0
+                parent = np.append(np.bincount(place[common], tables[common], len(v.common)), (tables.sum(), higher.sum())).astype(np.int64)
                 context, at = np.unique(own.before, return_inverse=True)
                 sums = [np.bincount(at, x).astype(np.int64) for x in (own.n, tables)]
                 home, cut = np.unique(context // v.bucket_width, return_index=True)
-                columns = [_cut(x, cut) for x in (context, *sums)]
+                columns = [*(_cut(x, cut) for x in sums), *v.cut_words(context, cut)]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(home.astype(np.int64)), pa.array(np.full(len(home), batch["bucket"][a].as_py())), *columns[1:], columns[0], pa.array([parent.tolist()] + [None] * (len(home) - 1), pa.list_(pa.int64()))],
-                    ["home", "bucket", "customers", "tables", "before", "parent"],
+                    [pa.array(home.astype(np.int64)), pa.array(np.full(len(home), rows["bucket"][0].as_py())), *columns, pa.array([parent.tolist()] + [None] * (len(home) - 1), pa.list_(pa.int64()))],
+                    ["home", "bucket", "customers", "tables", "before", "before_code", "parent"],
                 )
 
     return run
 
 
-def _summed_contexts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _summed_contexts(vocabulary: Callable[[], Vocabulary]) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """The same rows with each context's customers and tables summed over all buckets; the contexts keep their order."""
-    for batch, first in whole_groups(batches, ["home"]):
-        for a, b in zip(first[:-1], first[1:]):
-            own = batch.slice(a, b - a)
-            context, held = _joined(own["before"], np.uint64)
-            at = np.unique(context, return_inverse=True)[1]
-            sums = (np.bincount(at, _joined(own[c], np.int64)[0]).astype(np.int64)[at] for c in ("customers", "tables"))
-            cuts = [_cut(x, np.cumsum(held) - held) for x in sums]
-            yield pa.RecordBatch.from_arrays([own["home"], own["bucket"], *cuts], ["home", "bucket", "customers", "tables"])
-
-
-def _learned(spark: SparkSession, dealt: DataFrame, v: Vocabulary, vocabulary: Callable[[], Vocabulary]) -> tuple[DataFrame, np.ndarray, Totals]:
-    """Totals of each bucket's contexts, the parent's customers of each common word, and the parent's totals."""
-    pairs = dealt.where("bucket >= 0").select("bucket", "word", "before", "n")
-    path = run_folder(spark, "language_model", uuid.uuid4().hex)
-    write_table(pairs.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_restaurants(vocabulary), f"{_TOTALS}, before binary, parent array<long>"), path)
-    found = spark.read.parquet(path)
-    sums = found.select(F.posexplode("parent").alias("at", "n")).groupBy("at").agg(F.sum("n").alias("n")).toArrow()  # at most COMMON + 2 rows
-    parent = np.zeros(COMMON + 2, np.int64)
-    parent[sums["at"].to_numpy()] = sums["n"].to_numpy()
-    contexts = found.drop("parent").repartition("home").sortWithinPartitions("home").mapInArrow(_summed_contexts, _TOTALS)
-    return contexts, parent[:COMMON], Totals(parent[-2:-1], parent[-1:] + len(v.common))
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, first in whole_groups(batches, ["home"]):
+            for a, b in zip(first[:-1], first[1:]):
+                own = batch.slice(a, b - a)
+                context, held = vocabulary().joined_words(own["before"], own["before_code"])
+                at = np.unique(context, return_inverse=True)[1]
+                sums = (np.bincount(at, _joined(own[c], np.int64)[0]).astype(np.int64)[at] for c in ("customers", "tables"))
+                cuts = [_cut(x, np.cumsum(held) - held) for x in sums]
+                yield pa.RecordBatch.from_arrays([own["home"], own["bucket"], *cuts], ["home", "bucket", "customers", "tables"])
+
+    return run
 
 
-def _scored(vocabulary: Callable[[], Vocabulary], sent: np.ndarray, parent: Totals) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _learned(spark: SparkSession, dealt: DataFrame, v: Vocabulary, vocabulary: Callable[[], Vocabulary]) -> tuple[DataFrame, Above]:
+    """Totals of each bucket's contexts and of what lies above them, after each word was seated given those before."""
+    rows, above = dealt.where("bucket >= 0").select("bucket", *_WORDS, "n"), None
+    pairs = rows
+    for _ in range(1 + SEATINGS):
+        path = run_folder(spark, "language_model", uuid.uuid4().hex)
+        order = ["bucket"] if above is None else ["bucket", "home"]
+        seated = rows.repartition("bucket").sortWithinPartitions(*order).mapInArrow(_restaurants(vocabulary, above), f"{_TOTALS}, before binary, before_code binary, parent array<long>")
+        write_table(seated, path)
+        found = spark.read.parquet(path)
+        sums = found.select(F.posexplode("parent").alias("at", "n")).groupBy("at").agg(F.sum("n").alias("n")).toArrow()  # at most NUMBERED + 2 rows
+        parent = np.zeros(len(v.common) + 2, np.int64)
+        parent[sums["at"].to_numpy()] = sums["n"].to_numpy()
+        above = Above(parent[:-2], Totals(parent[-2:-1], parent[-1:] + len(v.common)))
+        contexts = found.drop("parent").repartition("home").sortWithinPartitions("home").mapInArrow(_summed_contexts(vocabulary), _TOTALS)
+        rows = pairs.unionByName(contexts, allowMissingColumns=True)
+    return contexts, above
+
+
+def _scored(vocabulary: Callable[[], Vocabulary], above: Above) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Seat each bucket's words and answer each part with its pairs' scores; rows that hold texts pass through."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -333,13 +410,9 @@ def _scored(vocabulary: Callable[[], Vocabulary], sent: np.ndarray, parent: Tota
                     continue
                 asked = rows.filter(rows["word"].is_valid())
                 known = rows.filter(rows["customers"].is_valid())
-                own = _bucket(asked)
-                context = np.unique(own.before, return_inverse=True)[1]  # in the order of the totals, which come by home
-                totals = Totals(*(np.append(_joined(known[c], np.int64)[0], x) for c, x in (("customers", parent.customers), ("tables", parent.tables))))
+                own = _bucket(asked, v)
+                probability, *_ = _seated(own, known, v, above, bucket)
                 place, common = v.place(own.code)
-                spread = np.zeros(own.word[-1] + 1, np.int64)
-                spread[own.word[common]] = sent[place[common]]
-                probability, *_ = seat(own.word, context, own.n, totals, v.distinct, bucket, spread)
                 count = np.bincount(own.word, own.n)[own.word]
                 count[common] = v.counts[place[common]]
                 length = np.diff(np.append(own.start, len(own.order)))
@@ -389,9 +462,9 @@ def score_texts(spark: SparkSession, docs: DataFrame, held_out: Column, id_colum
     id_type = docs.schema[id_column].dataType.simpleString()
     kind = _TEXTS.format(id_type)
     dealt = texts.mapInArrow(_dealt(vocabulary), _DEALT.format(kind))
-    contexts, common, parent = _learned(spark, dealt, v, vocabulary)
+    contexts, above = _learned(spark, dealt, v, vocabulary)
     by_bucket = dealt.unionByName(contexts, allowMissingColumns=True).repartition("bucket").sortWithinPartitions("bucket", "home")
-    answered = by_bucket.mapInArrow(_scored(vocabulary, common, parent), f"part long, bucket long, texts {kind}, place binary, length binary, count binary, score binary")
+    answered = by_bucket.mapInArrow(_scored(vocabulary, above), f"part long, bucket long, texts {kind}, place binary, length binary, count binary, score binary")
     by_part = answered.repartition("part").sortWithinPartitions("part", "bucket")
     found = by_part.mapInArrow(_summed(vocabulary), f"id {id_type}, held_out boolean, n_tokens long, n_known long, base_score double, score double")
     return found.select(F.col("id").alias(id_column), "held_out", "n_tokens", "n_known", F.lit(v.tokens).cast("long").alias("train_tokens"), "base_score", "score")

@@ -41,8 +41,8 @@ def test_scores(spark):
 
 
 def test_every_word_before_tells_what_follows(spark):
-    """Made-up names, more than there are common words and with the same last letter: each is followed by one of two words."""
-    follows = {f"name{i}x": ("left", "right")[i * 7 % 13 % 2] for i in range(3 * M.COMMON)}
+    """Made-up names with the same last letter: each is followed by one of two words."""
+    follows = {f"name{i}x": ("left", "right")[i * 7 % 13 % 2] for i in range(3000)}
     learned = [f"{name} {word} {name} {word}" for name, word in follows.items()]
     other = {"left": "right", "right": "left"}
     asked = [f"{name} {w}" for name, word in list(follows.items())[-200:] for w in (word, other[word])]
@@ -51,6 +51,25 @@ def test_every_word_before_tells_what_follows(spark):
     assert all(seen > unseen + 0.3 for seen, unseen in zip(scores[::2], scores[1::2]))
 
 
+def test_words_travel_as_numbers_or_codes():
+    word = np.array([9, 2**63, 7], np.uint64)
+    v = M.Vocabulary(10, 5, word, word[:0], word[:0])
+    code = np.array([7, 5, 9, 2**64 - 1, 2**63, 9, 1], np.uint64)
+    back, held = v.joined_words(*v.cut_words(code, np.array([0, 1, 5])))
+    assert back.tolist() == code.tolist() and held.tolist() == [1, 4, 2]
+
+
+def test_very_common_words_in_many_buckets(spark, monkeypatch):
+    """The same scores of plain frequencies, and close ones of the model, whether common words are spread or not."""
+    docs, columns = documents(spark, made_up_texts(200)), ("n_known", "base_score", "score")
+    whole = by_id(M.score_texts(spark, docs, F.col("doc_id") % 5 == 0), *columns)
+    monkeypatch.setattr(M, "SPREAD_TOKENS", 100)
+    found = by_id(M.score_texts(spark, docs, F.col("doc_id") % 5 == 0), *columns)
+    for i, (known, base, score) in whole.items():
+        assert found[i][0] == known and math.isclose(found[i][1], base, rel_tol=1e-9)
+        assert math.isclose(found[i][2], score, rel_tol=0.05)
+
+
 def test_probabilities_of_a_context_add_up_to_one():
     rng = np.random.default_rng(1)
     words, contexts = 300, 5
