@@ -3,19 +3,27 @@
 The credentials that the patterns find are labelled examples of their kinds. For
 each kind, they are put into a prefix tree whose states are then merged where their
 continuations do not differ more than chance allows (the ALERGIA method of Carrasco
-and Oncina). The resulting probabilistic automaton scores every other
-credential-like string of the texts: one that follows a known format about as well
-as its examples do, and far better than it follows ordinary words, is a secret too.
+and Oncina). The resulting probabilistic automaton scores every other string of the
+texts that could be a credential by its characters and length: one that follows a known
+format about as well as its examples do, and far better than it follows the ordinary
+text of the corpus, is a secret too.
+
+Texts are joined to blocks with a line break between them, which no secret contains.
+Positions are code points. The time grows with the length of the texts, however many
+secrets and candidates one of them holds.
 """
 
 from __future__ import annotations
 
 import math
 import re
+import string
 import uuid
 from collections import Counter, deque
 from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,11 +42,13 @@ PATTERNS = (
 )
 INFERRED = "inferred"
 KINDS = (*(p[0] for p in PATTERNS), INFERRED)
-#: Strings that might be credentials: whole runs of their characters with both letters and digits.
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{16,}")
-#: Bounds of what the automata are fitted on: credentials of each kind, and documents with ordinary words.
+#: Characters of assigned credentials. Whole runs of them, without dots at the ends, might be credentials too.
+CHARACTERS = string.ascii_letters + string.digits + "+/_.=-"
+LEAST = min(p[3] for p in PATTERNS)
+#: Credentials of each kind that its automaton is fitted on, at most.
 CREDENTIALS = 1000
-ORDINARY_DOCUMENTS = 200
+#: Code points of texts handled at once; only a longer single text takes more.
+BLOCK = 1 << 20
 #: Merging keeps states apart if chance makes them differ that much with this probability at most.
 ALPHA = 0.05
 #: Least advantage over ordinary words, in natural log units a character.
@@ -46,27 +56,72 @@ ADVANTAGE = 0.7
 #: Weight of a uniform choice among 64 characters in each state, for characters that the examples lack.
 SMOOTHING = 0.01
 
-Spans = list[tuple[int, int, str]]
 END = ""
+#: Place of the end in the automata's tables; all characters from here on count as this one.
+LAST = 127
+BLANKS = np.isin(np.arange(LAST + 1), [0x20, *range(0x09, 0x0E)])
+DIGITS, LETTERS = (np.isin(np.arange(LAST + 1), [ord(c) for c in x]) for x in (string.digits, string.ascii_letters))
+ALLOWED = np.isin(np.arange(LAST + 1), [ord(c) for c in CHARACTERS])
 
 
-def pattern_spans(text: str) -> tuple[Spans, list[tuple[str, str]]]:
-    """Spans (start, end, kind) of the patterns' matches, and each one's (kind, credential)."""
-    spans, credentials = [], []
-    for kind, pattern, group, least in PATTERNS:
-        for m in pattern.finditer(text):
-            if m.end(group) - m.start(group) >= least:
-                spans.append((*m.span(), kind))
-                credentials.append((kind, m[group]))
-    return in_order(spans), credentials
+@dataclass
+class Spans:
+    """Parts of a text, ordered by start and then as their kinds are listed; ``kind`` is the place in ``KINDS``."""
+
+    start: np.ndarray
+    end: np.ndarray
+    kind: np.ndarray
 
+    def and_more(self, start: np.ndarray, end: np.ndarray, kind: int) -> Spans:
+        together = [np.concatenate(x) for x in ((self.start, start), (self.end, end), (self.kind, np.full(len(start), kind)))]
+        order = np.lexsort((together[1], together[2], together[0]))
+        return Spans(*(x[order] for x in together))
 
-def in_order(spans: Spans) -> Spans:
-    return sorted(spans, key=lambda s: (s[0], KINDS.index(s[2]), s[1]))
+    def covered(self, length: int) -> np.ndarray:
+        """How many of a text's first characters lie in spans, for each length from 0 on."""
+        change = np.bincount(self.start, minlength=length + 1) - np.bincount(self.end, minlength=length + 1)
+        return np.append(0, np.cumsum(np.cumsum(change[:length]) > 0))
+
+
+def pattern_spans(text: str) -> tuple[Spans, list[tuple[str, str]]]:
+    """Spans of the patterns' matches, and the (kind, credential) of each."""
+    spans, credentials = Spans(*(np.zeros(0, np.int64),) * 3), []
+    for place, (kind, pattern, group, least) in enumerate(PATTERNS):
+        found = [m for m in pattern.finditer(text) if m.end(group) - m.start(group) >= least]
+        credentials += [(kind, m[group]) for m in found]
+        ends = np.array([m.span() for m in found], np.int64).reshape(-1, 2)
+        spans = spans.and_more(ends[:, 0], ends[:, 1], place)
+    return spans, credentials
+
+
+def _characters(text: str) -> np.ndarray:
+    """The text's code points, with blanks as spaces and all beyond ASCII as one."""
+    codes = np.minimum(np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32), LAST).astype(np.uint8)
+    codes[BLANKS[codes]] = 0x20
+    return codes
+
+
+def _candidates(codes: np.ndarray, covered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the runs that might be credentials and touch no span."""
+    change = np.diff(np.concatenate(([False], ALLOWED[codes], [False])).astype(np.int8))
+    start, end = np.flatnonzero(change == 1), np.flatnonzero(change == -1)
+    free = (end - start >= LEAST) & (covered[end] == covered[start])
+    start, end = start[free], end[free]
+    other = np.flatnonzero(codes != ord("."))
+    if not len(start) or not len(other):
+        return start[:0], end[:0]
+    # From each run's first character that is no dot to its last. Runs of dots alone become too short.
+    start = other[np.minimum(np.searchsorted(other, start), len(other) - 1)]
+    end = other[np.maximum(np.searchsorted(other, end) - 1, 0)] + 1
+    long = end - start >= LEAST
+    return start[long], end[long]
 
 
 class Automaton:
-    """A probabilistic automaton: how often each state's strings go on with a character, and where to."""
+    """A probabilistic automaton: how often each state's strings go on with a character, and where to.
+
+    ``log`` has each state's log likelihood of each character, ``to`` the state after it.
+    """
 
     def __init__(self, examples: Iterable[str], alpha: float = ALPHA):
         self.counts: list[Counter[str]] = [Counter()]
@@ -82,9 +137,30 @@ class Automaton:
                 at = self.next[at][c]
             self.counts[at][END] += 1
         self._merge(math.sqrt(0.5 * math.log(2 / alpha)))
-        scored = sorted(self.score(e) for e in examples)
+        self._tabulate()
+        self.usual = -math.inf
+        ends = np.cumsum([len(e) for e in examples])
+        scored = np.sort(self.scores(_characters("".join(examples)), np.append(0, ends[:-1]), ends))
         #: What all but a hundredth of the examples score at least.
-        self.usual = scored[len(scored) // 100] if scored else math.inf
+        self.usual = scored[len(scored) // 100]
+
+    def _tabulate(self) -> None:
+        """Tables of the states that are left after merging."""
+        number, open_ = {0: 0}, deque([0])
+        while open_:
+            for x in self.next[open_.popleft()].values():
+                if x not in number:
+                    number[x] = len(number)
+                    open_.append(x)
+        seen = np.zeros((len(number), LAST + 1))
+        self.to = np.zeros((len(number), LAST + 1), np.int32)
+        for state, at in number.items():
+            for c, n in self.counts[state].items():
+                seen[at, ord(c) if c else LAST] = n
+            for c, x in self.next[state].items():
+                self.to[at, ord(c)] = number[x]
+        self.log = np.log((1 - SMOOTHING) * seen / np.maximum(seen.sum(1, keepdims=True), 1) + SMOOTHING / 64)
+        del self.counts, self.next
 
     def _merge(self, bound: float) -> None:
         """Visit states from the root on; merge each into the first kept state that it is compatible with."""
@@ -127,89 +203,138 @@ class Automaton:
                 else:
                     self.next[into][c] = x
 
-    def score(self, text: str) -> float:
-        """Mean natural log likelihood of the text's characters and its end."""
-        at, total = 0, 0.0
-        for c in (*text, END):
-            seen = self.counts[at]
-            total += math.log((1 - SMOOTHING) * seen[c] / max(seen.total(), 1) + SMOOTHING / 64)
-            at = self.next[at].get(c, 0)
-        return total / (len(text) + 1)
+    def scores(self, codes: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """Mean natural log likelihood of each part's characters and its end; minus infinity if it is surely below the usual."""
+        total, at = np.zeros(len(start)), np.zeros(len(start), np.int32)
+        least = self.usual * (end - start + 1)
+        open_, i = np.arange(len(start)), 0
+        while len(open_):
+            c = codes[start[open_] + i]
+            total[open_] += self.log[at[open_], c]
+            at[open_] = self.to[at[open_], c]
+            i += 1
+            total[open_[total[open_] < least[open_]]] = -math.inf
+            open_ = open_[(total[open_] > -math.inf) & (end[open_] - start[open_] > i)]
+        return (total + self.log[at, LAST]) / (end - start + 1)
 
 
 class Formats:
-    """Automata of the known kinds against one of ordinary words' letter pairs."""
+    """Automata of the known kinds against the pairs of characters in ordinary text (``pairs`` counts them by code points)."""
 
-    def __init__(self, credentials: dict[str, list[str]], ordinary: Iterable[str]):
+    def __init__(self, credentials: dict[str, list[str]], pairs: np.ndarray):
         self.automata = [Automaton(sorted(set(found))) for _, found in sorted(credentials.items())]
-        self.pairs: Counter[str] = Counter()
-        self.letters: Counter[str] = Counter()
-        for text in ordinary:
-            for word in text.split():
-                self.letters.update(" " + word)
-                self.pairs.update(map("".join, zip(" " + word, word)))
-
-    def _ordinary(self, text: str) -> float:
-        return sum(math.log((self.pairs[a + b] + 0.5) / (self.letters[a] + 32)) for a, b in zip(" " + text, text)) / len(text)
-
-    def is_secret(self, candidate: str) -> bool:
-        scores = [s for a in self.automata if (s := a.score(candidate)) >= a.usual]
-        return bool(scores) and max(scores) - self._ordinary(candidate) >= ADVANTAGE
-
-
-def _scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        self.ordinary = np.log((pairs + 0.5) / (pairs.sum(1, keepdims=True) + 32))
+
+    def are_secrets(self, codes: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """Which parts follow a known format, and that much better than ordinary text."""
+        best = np.full(len(start), -math.inf)
+        for a in self.automata:
+            scores = a.scores(codes, start, end)
+            best = np.where(scores >= a.usual, np.maximum(best, scores), best)
+        near = np.flatnonzero(best > -math.inf)
+        size = end[near] - start[near]
+        first = np.cumsum(size) - size
+        place = np.arange(size.sum()) + np.repeat(start[near] - first, size)
+        before = codes[place - 1]
+        before[first] = 0x20
+        ordinary = np.add.reduceat(self.ordinary[before, codes[place]], first) / size if len(near) else np.zeros(0)
+        out = np.zeros(len(start), bool)
+        out[near] = best[near] - ordinary >= ADVANTAGE
+        return out
+
+
+def _blocks(texts: list[str | None]) -> Iterator[tuple[str, np.ndarray]]:
+    """The texts joined by line breaks in blocks of bounded size, with each text's start and where one more would start."""
+    held: list[str] = []
+    size = 0
+    for number, text in enumerate(texts, 1):
+        held.append(text or "")
+        size += len(held[-1]) + 1
+        if size >= BLOCK or number == len(texts):
+            yield "\n".join(held), np.append(0, np.cumsum([len(t) + 1 for t in held]))
+            held, size = [], 0
+
+
+def _examples(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Credentials that the patterns find, and pairs of characters in ordinary text as kind ``ORDINARY``, with counts.
+
+    Ordinary is what lies outside the patterns' matches and outside candidates that mix letters and digits.
+    """
     for batch in batches:
-        base, credentials, candidates = [], [], []
-        for text in batch["text"].to_pylist():
-            spans, found = pattern_spans(text or "")
-            free = (m for m in CANDIDATE.finditer(text or "") if not any(a < m.end() and m.start() < b for a, b, _ in spans))
-            base.append([{"start": a, "end": b, "kind": k} for a, b, k in spans])
-            credentials.append([{"kind": k, "value": v} for k, v in found])
-            candidates.append([{"start": m.start(), "end": m.end(), "value": m[0]} for m in free])
-        yield pa.RecordBatch.from_arrays(
-            [batch["id"], *(pa.array(v, t) for v, t in ((base, _SPANS), (credentials, _CREDENTIALS), (candidates, _CANDIDATES)))],
-            ["id", "base", "credentials", "candidates"],
-        )
-
-
+        credentials: Counter[tuple[str, str]] = Counter()
+        pairs = np.zeros((LAST + 1) ** 2, np.int64)
+        for text, _ in _blocks(batch["text"].to_pylist()):
+            spans, found = pattern_spans(text)
+            credentials.update(found)
+            codes = _characters(text)
+            start, end = _candidates(codes, spans.covered(len(codes)))
+            digits, letters = (np.append(0, np.cumsum(x[codes])) for x in (DIGITS, LETTERS))
+            mixed = (digits[end] > digits[start]) & (letters[end] > letters[start])
+            spans = spans.and_more(start[mixed], end[mixed], KINDS.index(INFERRED))
+            codes[np.diff(spans.covered(len(codes))) > 0] = 0x20
+            pairs += np.bincount(codes[:-1].astype(np.int64) * (LAST + 1) + codes[1:], minlength=len(pairs))
+        held = np.flatnonzero(pairs)
+        rows = [(k, v, n) for (k, v), n in credentials.items()]
+        rows += [(ORDINARY, chr(p // (LAST + 1)) + chr(p % (LAST + 1)), int(pairs[p])) for p in held.tolist()]
+        columns = zip(*rows) if rows else ([], [], [])
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.string(), pa.int64()))], ["kind", "value", "n"])
+
+
+ORDINARY = "ordinary"
 _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("kind", pa.string())]))
-_CREDENTIALS = pa.list_(pa.struct([("kind", pa.string()), ("value", pa.string())]))
-_CANDIDATES = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("value", pa.string())]))
 SPAN_TYPE = "array<struct<start: long, end: long, kind: string>>"
 
 
-def _learned(found: DataFrame, docs: DataFrame) -> Formats:
+def _learned(spark: SparkSession, docs: DataFrame) -> Formats:
+    path = run_folder(spark, "secrets", uuid.uuid4().hex)
+    write_table(docs.select("text").mapInArrow(_examples, "kind string, value string, n long").groupBy("kind", "value").agg(F.sum("n").alias("n")), path)
+    found = spark.read.parquet(path)
     credentials: dict[str, list[str]] = {}
-    labelled = found.select(F.explode("credentials").alias("c")).select("c.*").distinct()
     for kind, *_ in PATTERNS:
-        rows = bounded_sample(labelled.where(F.col("kind") == kind), CREDENTIALS, "value")
-        if values := sorted(r["value"] for r in rows.collect()):
+        rows = bounded_sample(found.where(F.col("kind") == kind), CREDENTIALS, "value")
+        if values := [v for r in rows.collect() if (v := r["value"].strip("."))]:
             credentials[kind] = values
-    ordinary = bounded_sample(docs.where("text IS NOT NULL").select("id", "text"), ORDINARY_DOCUMENTS, "id")
-    return Formats(credentials, (CANDIDATE.sub(" ", r["text"]) for r in ordinary.collect()))
+    pairs = np.zeros((LAST + 1, LAST + 1))
+    for r in found.where(F.col("kind") == ORDINARY).collect():  # at most one row for each two ASCII characters
+        pairs[ord(r["value"][0]), ord(r["value"][1])] = r["n"]
+    pairs[0x20, 0x20] = 0
+    return Formats(credentials, pairs)
+
 
+def _all_spans(text: str, formats: Formats) -> tuple[Spans, Spans]:
+    """What the patterns find in a text, and that with what follows an inferred format."""
+    base, _ = pattern_spans(text)
+    codes = _characters(text)
+    start, end = _candidates(codes, base.covered(len(codes)))
+    secret = formats.are_secrets(codes, start, end)
+    return base, base.and_more(start[secret], end[secret], KINDS.index(INFERRED))
 
-def _judge(formats: Callable[[], Formats]) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+
+def _by_text(spans: Spans, first: np.ndarray) -> pa.Array:
+    """A list of spans for each text of a block, counted from the text's start."""
+    at = np.searchsorted(spans.start, first)
+    own = np.repeat(first[:-1], np.diff(at))
+    kinds = pa.array(KINDS).take(pa.array(spans.kind))
+    rows = pa.StructArray.from_arrays([pa.array(spans.start - own), pa.array(spans.end - own), kinds], ["start", "end", "kind"])
+    return pa.ListArray.from_arrays(pa.array(at, pa.int32()), rows).cast(_SPANS)
+
+
+def _find(formats: Callable[[], Formats]) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            more = [
-                [{"start": c["start"], "end": c["end"], "kind": INFERRED} for c in row if formats().is_secret(c["value"])]
-                for row in batch["candidates"].to_pylist()
-            ]
-            spans = [sorted(a + b, key=lambda s: (s["start"], KINDS.index(s["kind"]))) for a, b in zip(batch["base"].to_pylist(), more)]
-            yield pa.RecordBatch.from_arrays([batch["id"], batch["base"].cast(_SPANS), pa.array(spans, _SPANS)], ["id", "base", "spans"])
+            row = 0
+            for text, first in _blocks(batch["text"].to_pylist()):
+                found = (_by_text(spans, first) for spans in _all_spans(text, formats()))
+                yield pa.RecordBatch.from_arrays([batch["id"].slice(row, len(first) - 1), *found], ["id", "base", "spans"])
+                row += len(first) - 1
 
     return run
 
 
 def _redact(formats: Callable[[], Formats], mark: str) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def clean(text: str | None) -> str | None:
-        if not text:
-            return text
-        spans, _ = pattern_spans(text)
-        free = [m.span() for m in CANDIDATE.finditer(text) if not any(a < m.end() and m.start() < b for a, b, _ in spans) and formats().is_secret(m[0])]
+    def clean(text: str, spans: list[tuple[int, int]]) -> str:
         out, at = [], 0
-        for a, b in sorted([(a, b) for a, b, _ in spans] + free):
+        for a, b in spans:
             if b > at:
                 out += [text[at:a], mark] if a >= at else []
                 at = b
@@ -217,24 +342,24 @@ def _redact(formats: Callable[[], Formats], mark: str) -> Callable[[Iterable[pa.
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            at = batch.schema.get_field_index("text")
-            yield batch.set_column(at, "text", pa.array(map(clean, batch["text"].to_pylist()), batch["text"].type))
+            texts, row = batch["text"].to_pylist(), 0
+            for text, first in _blocks(texts):
+                _, spans = _all_spans(text, formats())
+                at = np.searchsorted(spans.start, first)
+                for i in np.flatnonzero(np.diff(at)).tolist():
+                    own = slice(at[i], at[i + 1])
+                    ends = zip((spans.start[own] - first[i]).tolist(), (spans.end[own] - first[i]).tolist())
+                    texts[row + i] = clean(texts[row + i], sorted(ends))
+                row += len(first) - 1
+            column = batch.schema.get_field_index("text")
+            yield batch.set_column(column, "text", pa.array(texts, batch["text"].type))
 
     return run
 
 
-def _scanned(spark: SparkSession, rows: DataFrame, id_type: str) -> DataFrame:
-    pairs, places = "array<struct<kind: string, value: string>>", "array<struct<start: long, end: long, value: string>>"
-    path = run_folder(spark, "secrets", uuid.uuid4().hex)
-    write_table(rows.mapInArrow(_scan, f"id {id_type}, base {SPAN_TYPE}, credentials {pairs}, candidates {places}"), path)
-    return spark.read.parquet(path)
-
-
 def without_secrets(spark: SparkSession, docs: DataFrame, mark: str = "[secret]") -> DataFrame:
-    """``docs`` (``doc_id``, ``text`` and any other columns) with every secret in the texts replaced by ``mark``."""
-    rows = docs.select(F.col("doc_id").alias("id"), "text")
-    found = _scanned(spark, rows, docs.schema["doc_id"].dataType.simpleString())
-    formats = spark.sparkContext.broadcast(_learned(found, rows))  # bounded by the samples
+    """``docs`` (``text`` and any other columns) with every secret in the texts replaced by ``mark``."""
+    formats = spark.sparkContext.broadcast(_learned(spark, docs))  # bounded by the examples
     return docs.mapInArrow(_redact(lambda: formats.value, mark), docs.schema)
 
 
@@ -247,10 +372,8 @@ def find_secrets(spark: SparkSession, docs: DataFrame, id_column: str = "doc_id"
     """
     id_type = docs.schema[id_column].dataType.simpleString()
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    found = _scanned(spark, rows, id_type)
-    formats = spark.sparkContext.broadcast(_learned(found, rows))  # bounded by the samples
-    judged = found.select("id", "base", "candidates").mapInArrow(_judge(lambda: formats.value), f"id {id_type}, base {SPAN_TYPE}, spans {SPAN_TYPE}")
-    return judged.withColumnRenamed("id", id_column)
+    formats = spark.sparkContext.broadcast(_learned(spark, rows))  # bounded by the examples
+    return rows.mapInArrow(_find(lambda: formats.value), f"id {id_type}, base {SPAN_TYPE}, spans {SPAN_TYPE}").withColumnRenamed("id", id_column)
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
