@@ -37,13 +37,14 @@ from bankreports.llm import membership
 from bankreports.llm import words as W
 from bankreports.llm.grouped import whole_groups
 from bankreports.operators.components import connected_components
+from bankreports.operators.joins import join_grouped
 from bankreports.sources.tables import run_folder, write_table
 
 COORDINATES = 32
 #: Members and shingles of a block; a task holds two blocks at a time.
 BLOCK_MEMBERS = 1024
 BLOCK_SHINGLES = 1 << 20
-#: Ids given to rows without one lie above this; no id in the data may.
+#: Ids made from texts, for rows without one, lie above this, so that they come after most ids in the data.
 NO_ID = 1 << 62
 
 
@@ -82,9 +83,10 @@ def _fingerprints(n: int, coordinates: int) -> Callable[[Iterable[pa.RecordBatch
                         keys[row] = hashlib.blake2b(own.tobytes(), digest_size=16).digest()
                         signs[row] = signature.tobytes()
                 ids = batch["id"].slice(block.first_row, len(block))
+                own_id = batch["own_id"].slice(block.first_row, len(block))
                 yield pa.RecordBatch.from_arrays(
-                    [ids, pa.array(sizes), pa.array(keys, pa.binary()), pa.array(signs, pa.binary())],
-                    ["id", "n_shingles", "set_key", "signature"],
+                    [ids, own_id, pa.array(sizes), pa.array(keys, pa.binary()), pa.array(signs, pa.binary())],
+                    ["id", "own_id", "n_shingles", "set_key", "signature"],
                 )
 
     return run
@@ -226,7 +228,10 @@ def _own_id(id_column: str, text_column: str) -> Column:
 
 
 def _grouped(spark: SparkSession, rows: DataFrame, percent: int, n: int) -> DataFrame:
-    """``id``, ``n_shingles`` and ``component`` (the group's smallest id) of each row of ``rows`` (``id`` and ``text``)."""
+    """``id``, ``own_id``, ``n_shingles``, ``component`` and ``smallest`` of each row of ``rows`` (``id``, ``own_id`` and ``text``).
+
+    ``component`` is the smallest ``id`` of the group, ``smallest`` its smallest ``own_id``, which rows may lack.
+    """
     work = run_folder(spark, "near_duplicates", uuid.uuid4().hex)
 
     def written(df: DataFrame, name: str) -> DataFrame:
@@ -234,10 +239,10 @@ def _grouped(spark: SparkSession, rows: DataFrame, percent: int, n: int) -> Data
         return spark.read.parquet(f"{work}/{name}")
 
     prints = written(
-        rows.mapInArrow(_fingerprints(n, COORDINATES), "id long, n_shingles long, set_key binary, signature binary"), "fingerprints"
+        rows.mapInArrow(_fingerprints(n, COORDINATES), "id long, own_id long, n_shingles long, set_key binary, signature binary"), "fingerprints"
     )
     sets = written(
-        prints.where("n_shingles > 0").groupBy("set_key").agg(F.min("id").alias("id"), F.first("n_shingles").alias("n_shingles"), F.first("signature").alias("signature")),
+        prints.where("n_shingles > 0").groupBy("set_key").agg(F.min("id").alias("id"), F.min("own_id").alias("smallest"), F.first("n_shingles").alias("n_shingles"), F.first("signature").alias("signature")),
         "sets",
     )
 
@@ -260,11 +265,15 @@ def _grouped(spark: SparkSession, rows: DataFrame, percent: int, n: int) -> Data
     held = F.greatest(F.count(F.lit(1)) / BLOCK_MEMBERS, F.sum(F.length("shingles")) / (8 * BLOCK_SHINGLES))
     groups = full.groupBy("component").agg(F.ceil(held).alias("blocks"))
     links = _in_cells(full.join(groups, "component"), "blocks", "component").mapInArrow(_confirmed(percent), "u long, v long")
-    linked = connected_components(spark, links).withColumnRenamed("node", "id")
+    linked = written(connected_components(spark, links).withColumnRenamed("node", "id"), "linked")
+    groups = linked.join(sets.select("id", "smallest"), "id").groupBy("component").agg(F.min("smallest").alias("group_smallest"))
+    linked = join_grouped(linked, groups, "component")
 
-    labels = written(sets.select("set_key", "id").join(linked, "id", "left").select("set_key", F.coalesce("component", "id").alias("component")), "labels")
-    grouped = prints.join(labels, "set_key", "left").withColumn("component", F.coalesce("component", "id"))
-    return grouped.select("id", "n_shingles", "component")
+    smallest = F.when(F.col("component").isNull(), F.col("smallest")).otherwise(F.col("group_smallest"))
+    labels = sets.join(linked, "id", "left").select("set_key", F.coalesce("component", "id").alias("component"), smallest.alias("smallest"))
+    grouped = prints.join(written(labels, "labels"), "set_key", "left")
+    smallest = F.when(F.col("component").isNull(), F.col("own_id")).otherwise(F.col("smallest"))
+    return grouped.select("id", "own_id", "n_shingles", F.coalesce("component", "id").alias("component"), smallest.alias("smallest"))
 
 
 def near_duplicates(
@@ -281,12 +290,8 @@ def near_duplicates(
     A row without an id has a null id; its group's smallest id is null if no
     member has one. Other columns are not read.
     """
-    rows = docs.select(_own_id(id_column, text_column).alias("id"), F.col(text_column).alias("text"))
-    return _grouped(spark, rows, percent, n).select(
-        F.when(F.col("id") < NO_ID, F.col("id")).alias("id"),
-        "n_shingles",
-        F.when(F.col("component") < NO_ID, F.col("component")).alias("component_id"),
-    )
+    rows = docs.select(_own_id(id_column, text_column).alias("id"), F.col(id_column).cast("long").alias("own_id"), F.col(text_column).alias("text"))
+    return _grouped(spark, rows, percent, n).select(F.col("own_id").alias("id"), "n_shingles", F.col("smallest").alias("component_id"))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, percent: int = 85, n: int = 5) -> DataFrame:
@@ -301,7 +306,7 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, percent: int =
     )
     repeated = whole.groupBy("id").agg(F.min("hash").alias("first"), F.max("hash").alias("last")).where("first < last").select("id", "first")
     whole = whole.join(repeated, "id", "left").withColumn("id", F.when(F.col("hash") != F.col("first"), F.col("made")).otherwise(F.col("id")))
-    kept = _grouped(spark, whole.select("id", "text"), percent, n).where("id = component").select("id").distinct()
+    kept = _grouped(spark, whole.select("id", F.col("id").alias("own_id"), "text"), percent, n).where("id = component").select("id").distinct()
     return whole.select("id", "row").join(kept, "id", "left_semi").dropDuplicates(["id"]).select("row.*")
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from bankreports.llm.sampling import bounded_sample
 
-#: Labelled addresses that the trees are fitted on, at most.
+#: Different labelled addresses that the trees are fitted on, at most.
 LABELLED = 20_000
 TREES, DEPTH = 12, 4
 #: Blocked and allowed addresses that every suffix counts as having besides its own.
@@ -105,8 +105,9 @@ def judged_urls(spark: SparkSession, pages: DataFrame, rules: Iterable[UrlRule]
     parts = parts.withColumn("rule", matching_rule(rules, "name")).withColumn("ruled", matching_rule(rules, "verdict"))
     labelled = parts.where("ruled IS NOT NULL").withColumn("label", F.when(F.col("ruled") == "block", 1.0).otherwise(0.0))
     by_suffix = labelled.groupBy("suffix").agg(((F.sum("label") + PRIOR) / (F.count("label") + 2 * PRIOR)).alias("suffix_blocked"))
+    by_suffix = F.broadcast(by_suffix)  # A rule fits hosts of one suffix only, so there are no more rows than rules.
 
-    examples = bounded_sample(labelled, LABELLED, "url")
+    examples = bounded_sample(labelled.select("url", "host", "path", "suffix", "label").distinct(), LABELLED, "url")
     columns = ["page_id", "host", "path", "rule"]
     if examples.select("label").distinct().count() < 2:
         return parts.select(*columns, F.coalesce("ruled", F.lit("allow")).alias("verdict"))

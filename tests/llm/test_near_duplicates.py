@@ -45,3 +45,13 @@ def test_different_texts_with_the_same_id_stay(spark):
     first, second, third = (sentence(rng, 60) for _ in range(3))
     docs = documents(spark, [first, second, second, third, third], [1, 1, 1, 1, 2])
     assert sorted(r["text"] for r in without_near_duplicates(spark, docs).collect()) == sorted([first, second, third])
+
+
+def test_every_id_comes_back(spark):
+    """Ids up to the largest and down to the smallest, and groups with rows that have none."""
+    rng = random.Random(6)
+    first, second, third = (sentence(rng, 60) for _ in range(3))
+    ids = [2**63 - 1, 2**63 - 2, -(2**63), 2**62 + 5, None, None, None, 2**62]
+    texts = [first, first + " more", second, third + " more", third, "alone", "", ""]
+    found = {(r["id"], r["component_id"]) for r in near_duplicates(spark, documents(spark, texts, ids)).collect()}
+    assert found == {(2**63 - 1, 2**63 - 2), (2**63 - 2,) * 2, (-(2**63),) * 2, (2**62 + 5,) * 2, (None, 2**62 + 5), (None, None), (2**62,) * 2}
