@@ -70,8 +70,12 @@ def structuring_candidates(txn: DataFrame, min_count: int = 3, window_days: int
     Qualifying deposits are first counted per account and day, so the range
     window per account runs over at most one row per calendar day.
     """
-    cur = current_versions(txn)
-    qual = cur.where(
+    return structuring_accounts(current_versions(txn), min_count, window_days)
+
+
+def structuring_accounts(current: DataFrame, min_count: int = 3, window_days: int = 21) -> DataFrame:
+    """As :func:`structuring_candidates`, from current versions."""
+    qual = current.where(
         F.col("account_id").isNotNull()
         & F.col("transaction_date").isNotNull()
         & (norm_type("transaction_type") == "DEPOSIT")
