@@ -389,20 +389,29 @@ def customer_profile(customer: DataFrame, account: DataFrame, txn: DataFrame) ->
 
 
 def monthly_customer_activity(customer: DataFrame, account: DataFrame, txn: DataFrame) -> DataFrame:
-    """Per customer and month: AML extract rows, distinct accounts used, gross amount."""
+    """Per customer and month: AML extract rows, distinct accounts used, gross amount.
+
+    Repeated account and customer rows are counted before the join and multiply the sums. Each
+    account then has one row per owner and month, so accounts are counted without a distinct aggregate.
+    """
     per_account = (
         txn.where(F.col("account_id").isNotNull() & F.col("transaction_date").isNotNull())
-        .groupBy("account_id", month_text("transaction_date").alias("month"))
+        .groupBy("account_id", F.trunc("transaction_date", "month").alias("first_day"))
         .agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("amt"))
     )
-    owners = account.select("account_id", "customer_id").where(F.col("customer_id").isNotNull())
-    people = customer.select("customer_id")
-    rows = per_account.join(owners, "account_id").join(people, "customer_id")
-    return rows.groupBy("customer_id", "month").agg(
-        F.sum("n").alias("n_rows"),
-        F.count_distinct("account_id").alias("n_accounts"),
-        exact_sum("amt").alias("amount"),
+    owners = account.where(F.col("customer_id").isNotNull()).groupBy("account_id", "customer_id").agg(F.count(F.lit(1)).alias("a"))
+    people = customer.groupBy("customer_id").agg(F.count(F.lit(1)).alias("c"))
+    owned = owners.join(people, "customer_id").select("account_id", "customer_id", (F.col("a") * F.col("c")).alias("copies"))
+    totals = (
+        per_account.join(owned, "account_id")
+        .groupBy("customer_id", "first_day")
+        .agg(
+            F.sum(F.col("n") * F.col("copies")).alias("n_rows"),
+            F.count(F.lit(1)).alias("n_accounts"),
+            exact_sum(F.col("amt") * F.col("copies").cast("decimal(10,0)")).alias("amount"),
+        )
     )
+    return totals.select("customer_id", month_text("first_day").alias("month"), "n_rows", "n_accounts", "amount")
 
 
 def top_customers_per_branch(

@@ -61,3 +61,9 @@ def test_plan_matches_reference_sql(spark, name, data):
     d = sf_dir(data)
     s = read_sources(spark, d, SOURCES)
     assert_same(PLANS[name](s), reference_sql(name), d)
+
+
+def test_monthly_activity_counts_accounts_without_a_distinct_aggregate(spark):
+    s = read_sources(spark, sf_dir("sf0.001"))
+    found = A.monthly_customer_activity(s["bank_customer"], s["bank_account"], s["bank_txn"])
+    assert "distinct" not in found._jdf.queryExecution().executedPlan().toString()
