@@ -27,6 +27,7 @@ from pyspark.sql import types as T
 
 from bankreports.contracts import REFERENCES, SOURCES, TableContract
 from bankreports.functions import norm_type
+from bankreports.operators.joins import join_grouped
 
 # Transaction types a delivered record may carry once trimmed and upper-cased.
 VALID_TYPES = ("DEPOSIT", "WITHDRAWAL")
@@ -258,8 +259,7 @@ def duplicate_transaction_report(txn: DataFrame) -> DataFrame:
 
 
 def _known_accounts(account: DataFrame) -> DataFrame:
-    ids = account.select(F.col("account_id").alias("known_id")).where(F.col("known_id").isNotNull()).distinct()
-    return ids
+    return account.select("account_id").where(F.col("account_id").isNotNull()).distinct().withColumn("known", F.lit(True))
 
 
 def quarantine_reasons(txn: DataFrame, account: DataFrame) -> DataFrame:
@@ -268,12 +268,11 @@ def quarantine_reasons(txn: DataFrame, account: DataFrame) -> DataFrame:
     The account lookup joins against distinct account ids, so a row never
     multiplies; an empty array means the row is clean.
     """
-    known = _known_accounts(account)
-    marked = txn.join(known, txn["account_id"] == known["known_id"], "left")
+    marked = join_grouped(txn, _known_accounts(account), "account_id", "left")
     typ = norm_type("transaction_type")
     checks = {
         "missing_account": F.col("account_id").isNull(),
-        "unknown_account": F.col("account_id").isNotNull() & F.col("known_id").isNull(),
+        "unknown_account": F.col("account_id").isNotNull() & F.col("known").isNull(),
         "missing_type": F.col("transaction_type").isNull(),
         "bad_type": F.col("transaction_type").isNotNull() & ~typ.isin(*VALID_TYPES),
         "missing_amount": F.col("amount").isNull(),
