@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bankreports.contracts import MONEY_SUM, TRANSACTION
-from bankreports.operators.joins import per_account_totals
+from bankreports.operators.joins import join_grouped, per_account_totals
 from bankreports.operators.versions import current_versions
 from bankreports.plans import reports as R
 from bankreports.sources import tables as Tb
@@ -119,6 +119,12 @@ def load_branch_summary(
     return R.enrich_with_details(summary, details)
 
 
+def without_owner(customer: DataFrame, account: DataFrame, txn: DataFrame) -> DataFrame:
+    """Transactions that no known customer owns through their account."""
+    owned = R.join_customer_account(customer, account).select("account_id").distinct()
+    return join_grouped(txn, owned, "account_id", "left_anti").select(*txn.columns)
+
+
 def load_aml_extract(
     spark: SparkSession, customer: DataFrame, account: DataFrame, txn: DataFrame, root: str, max_days: int | None = None
 ) -> DataFrame:
@@ -127,12 +133,11 @@ def load_aml_extract(
     Transactions whose account has no known owner yet wait in the state, and every later run and reader tries them again. Rows once
     appended stay as they were: a further owner of the same account counts for transactions that arrive with or after it.
     """
-    owned = R.join_customer_account(customer, account).select("account_id").distinct()
 
     def appended(rows: DataFrame, before: str | None) -> dict[str, DataFrame]:
         if before:
             rows = spark.read.parquet(f"{before}/waiting").unionByName(rows)
-        return {"extract": R.aml_customer_transactions(customer, account, rows), "waiting": rows.join(owned, "account_id", "left_anti").select(*txn.columns)}
+        return {"extract": R.aml_customer_transactions(customer, account, rows), "waiting": without_owner(customer, account, rows)}
 
     folders, open_rows = _run(spark, txn, root, max_days, appended)
     extract = appended(open_rows, folders[-1] if folders else None)["extract"]
