@@ -8,7 +8,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from bankreports.contracts import AML_TABLE, SUMMARY_TABLE, SUMMARY_TABLE_PROPERTIES
+from bankreports import entrypoints as Q
+from bankreports.contracts import AML_TABLE, SOURCES, SUMMARY_TABLE, SUMMARY_TABLE_PROPERTIES
 from bankreports.plans import jobs as J
 from bankreports.plans import quality as Qc
 from bankreports.plans import reports as R
@@ -170,3 +171,13 @@ def test_column_defaults_fill_only_missing_columns(spark):
     assert {str(r.opened_date) for r in out} == {"2025-01-01"}
     assert list(out[0].asDict()) == ["account_id", "customer_id", "branch_id", "account_number",
                                      "account_type", "balance", "opened_date"]
+
+
+def test_partitioned_scan_has_more_ranges_for_more_rows(spark, scratch_dir, monkeypatch):
+    schema = SOURCES["bank_txn"].schema
+    ids = spark.range(20000).select(*(F.col("id") if f.name == "transaction_id" else F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
+    ids.toDF(*schema.names).write.parquet(f"{scratch_dir}/bank_txn.parquet")
+    monkeypatch.setattr(Q, "ROWS_PER_RANGE", 1000)
+    got = Q.source_partitioned_scan(spark, scratch_dir)
+    assert got.rdd.getNumPartitions() == 20
+    assert got.select("transaction_id").distinct().count() == got.count() == 20000
