@@ -28,12 +28,13 @@ def per_account_totals(txn: DataFrame, *keys: str) -> DataFrame:
     )
 
 
-def join_grouped(rows: DataFrame, grouped: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join ``grouped``, which has one row per ``key``, to many rows of each key.
+def join_grouped(rows: DataFrame, grouped: DataFrame, key: str | list[str], how: str = "inner") -> DataFrame:
+    """Join ``grouped``, which has one row per ``key`` (a column or several), to many rows of each key.
 
     Adaptive execution splits the partition of a hot key only if both sides are shuffled
     for this join. A side grouped by the same key would not be, so the join has a second
     column that follows from the key. ``grouped`` is then shuffled once more, at one row a key.
     """
-    follows = F.hash(key).alias("_follows")
-    return rows.select("*", follows).join(grouped.select("*", follows), [key, "_follows"], how).drop("_follows")
+    keys = [key] if isinstance(key, str) else key
+    follows = F.hash(*keys).alias("_follows")
+    return rows.select("*", follows).join(grouped.select("*", follows), [*keys, "_follows"], how).drop("_follows")

@@ -209,13 +209,13 @@ def high_velocity_days(txn: DataFrame, min_count: int = 20) -> DataFrame:
     """Account-days with at least ``min_count`` distinct transaction ids.
 
     ``amount`` sums distinct (transaction id, amount) pairs, so exact
-    re-deliveries count once.
+    re-deliveries count once. A day with fewer rows than ``min_count`` has fewer ids
+    too, so only the rows of the other, few days are compared.
     """
-    pairs = (
-        txn.where(F.col("account_id").isNotNull() & F.col("transaction_date").isNotNull())
-        .select("account_id", "transaction_date", "transaction_id", "amount")
-        .distinct()
-    )
+    day = ["account_id", "transaction_date"]
+    rows = txn.where(F.col("account_id").isNotNull() & F.col("transaction_date").isNotNull()).select(*day, "transaction_id", "amount")
+    busy = rows.groupBy(*day).agg(F.count(F.lit(1)).alias("n_rows")).where(F.col("n_rows") >= min_count).select(*day)
+    pairs = join_grouped(rows, busy, day, "left_semi").distinct()
     per_id = pairs.groupBy("account_id", "transaction_date", "transaction_id").agg(
         F.sum("amount").alias("amt")
     )
