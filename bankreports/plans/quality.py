@@ -9,6 +9,7 @@ Scale notes:
 * Column rules of one table (NOT NULL counts, length limits, profiles) are a
   single aggregate over one scan of that table, so each source is read once
   per check however many rules it has.
+* Distinct counts of a profile read each column once more, by itself.
 * Key checks group by the key with a partial aggregation before the shuffle,
   which collapses exact repeats on the map side.
 * Reference checks collapse the referenced table to its distinct keys first
@@ -163,10 +164,8 @@ def profile_table(df: DataFrame, name: str) -> DataFrame:
     """Row, NULL and distinct counts, range and longest string of every column.
 
     Counts, ranges and lengths are one typed aggregate over the table. Exact
-    distinct counts unpivot the columns into (column, value text) pairs and
-    de-duplicate them by a shuffle on the pair, partially on the map side;
-    the text forms are one-to-one with the typed values (fixed decimal scale,
-    full timestamp precision), so the counts are those of the typed values.
+    distinct counts read and de-duplicate one column at a time, so a task holds
+    the values of one column only, however many the table has.
     """
     fields = df.schema.fields
     aggs = [F.count(F.lit(1)).alias("n_rows")]
@@ -198,17 +197,16 @@ def profile_table(df: DataFrame, name: str) -> DataFrame:
         ).alias("s"),
     ).select("n_rows", "s.*")
 
-    values = df.select(
-        F.explode(
-            F.array(
-                *[
-                    F.struct(F.lit(i).alias("pos"), F.col(f.name).cast("string").alias("v"))
-                    for i, f in enumerate(fields)
-                ]
-            )
-        ).alias("p")
-    ).select("p.pos", "p.v").where(F.col("v").isNotNull())
-    distinct = values.distinct().groupBy("pos").agg(F.count(F.lit(1)).alias("n_distinct"))
+    distinct = _union_all(
+        [
+            df.select(f.name)
+            .where(F.col(f.name).isNotNull())
+            .distinct()
+            .agg(F.count(F.lit(1)).alias("n_distinct"))
+            .select(F.lit(i).alias("pos"), "n_distinct")
+            for i, f in enumerate(fields)
+        ]
+    )
     joined = per_col.join(F.broadcast(distinct), "pos", "left")
     return joined.select(
         F.lit(name).alias("table_name"),

@@ -1,5 +1,7 @@
 """Quality checks and change-feed plans against reference SQL, with odd rows and at sf0.001."""
 
+import re
+
 import pytest
 
 from bankreports.operators import versions as V
@@ -43,3 +45,11 @@ def test_clean_and_quarantine_partition_the_input(spark):
     clean, bad = Qc.split_quarantine(s["bank_txn"], s["bank_account"])
     assert clean.count() + bad.count() == s["bank_txn"].count()
     assert clean.columns == s["bank_txn"].columns
+
+
+def test_profile_compares_the_values_of_one_column_at_a_time(spark):
+    rows = spark.range(6).selectExpr("id", "id % 2 AS odd", "IF(id < 3, NULL, 'x') AS note")
+    found = Qc.profile_table(rows, "made_up")
+    assert {r.column_name: r.n_distinct for r in found.collect()} == {"id": 6, "odd": 2, "note": 1}
+    keys = set(re.findall(r"HashAggregate\(keys=\[([^\]]+)\]", found._jdf.queryExecution().executedPlan().toString()))
+    assert keys and not any("," in k for k in keys)
